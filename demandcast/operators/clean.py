@@ -51,6 +51,11 @@ def clamp_negative_counts(feed: DataFrame, cols: Sequence[str] = C.COUNT_COLUMNS
     return feed.withColumns({c: C.clamp_negative(c) for c in cols})
 
 
+def valid_rows_only(feed: DataFrame) -> DataFrame:
+    """Valid feed rows with their raw values (no clamping)."""
+    return valid_rows(feed)
+
+
 def clamped_valid_rows(feed: DataFrame) -> DataFrame:
     """Valid rows (typed ``date``) with clamped counts and their ``date_time``."""
     rows = clamp_negative_counts(valid_rows(feed))
