@@ -5,11 +5,12 @@ order: keep valid rows, clamp negative counts, drop exact repeats, lay the rows
 on an hourly spine, remove sparse days, carry values forward, drop rows that
 are still incomplete and normalise the weather text.
 
-At scale the whole chain costs a single hash exchange on ``keys`` and two
-sorts inside each partition: repeats and gaps are found by comparing each
-row with its predecessor in one ordered window, the missing hours are
-generated from those gaps, and the day counts, forward fill and positions
-share one sort order.  A series is bounded by its hours (8,760 a year), so a
+At scale the chain costs one hash aggregate that merges exact repeats
+map-side (so a flood of re-sent copies never reaches one task), one hash
+exchange on ``keys`` and two sorts inside each partition: gaps are found by
+comparing each row with its predecessor in one ordered window, the missing
+hours are generated from those gaps, and the day counts, forward fill and
+positions share one sort order.  A series is bounded by its hours (8,760 a year), so a
 partition holds whole series and no window ever needs all rows in one task.
 """
 
@@ -95,20 +96,17 @@ def series_frame(
     ``kept`` (row survives) and ``pos`` (position among kept rows, else null).
     """
     keys = _key_list(keys)
-    rows = clamped_valid_rows(feed).select(*keys, "city_code", "date_time", *C.VALUE_COLUMNS)
+    # 1. Exact repeats are merged by a hash aggregate first: its map-side
+    #    combine shrinks any flood of re-sent copies before a shuffle, so no
+    #    series task ever receives them.
+    rows = clamped_valid_rows(feed).select(*keys, "city_code", "date_time", *C.VALUE_COLUMNS).distinct()
     rank_cols = ["date_time", *C.VALUE_COLUMNS, "city_code"]
 
-    # 1. Repeats and gaps: compare each row with its predecessor.
+    # 2. Gaps: compare each distinct row's hour with its predecessor's.
     w_rows = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in rank_cols])
-    row_struct = F.struct(*[F.col(c) for c in rank_cols])
-    rows = rows.withColumns(
-        {
-            "_repeat": F.coalesce(F.lag(row_struct).over(w_rows).eqNullSafe(row_struct), F.lit(False)),
-            "_prev_hour": F.lag("date_time").over(w_rows),
-        }
-    ).where(~F.col("_repeat"))
+    rows = rows.withColumn("_prev_hour", F.lag("date_time").over(w_rows))
 
-    # 2. One output row for the observation plus one per missing hour before it.
+    # 3. One output row for the observation plus one per missing hour before it.
     gap_start = F.col("_prev_hour") + _one_hour()
     gap_end = F.col("date_time") - _one_hour()
     gap_hours = F.when(
@@ -128,7 +126,7 @@ def series_frame(
         *[F.when(F.col("_obs"), F.col(c)).alias(c) for c in [*C.VALUE_COLUMNS, "city_code"]],
     )
 
-    # 3. Sparse days, forward fill and positions share one sort order.
+    # 4. Sparse days, forward fill and positions share one sort order.
     order = ["date", *rank_cols]
     dense = dense.sortWithinPartitions(*keys, *[F.col(c).asc_nulls_first() for c in order])
     w_day = Window.partitionBy(*keys, "date")
