@@ -48,7 +48,8 @@ def col(c: str | Column) -> Column:
 def iso_day(c: str | Column = "date") -> Column:
     """Parse ISO ``YYYY-MM-DD`` text into a DATE; anything else is null."""
     text = col(c)
-    return F.when(text.rlike(ISO_DAY_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    # The pattern fixes the shape; the cast then rejects impossible days.
+    return F.when(text.rlike(ISO_DAY_PATTERN), text.try_cast("date"))
 
 
 def valid_hour(hr: str | Column = "hr") -> Column:

@@ -110,18 +110,20 @@ def scaled_rows(series: DataFrame, scaler: DataFrame, keys: Sequence[str] = ("st
 
 
 def one_hot_vocabulary(train_calendar: DataFrame, features: Sequence[str] = ONE_HOT_FEATURES) -> DataFrame:
-    """Sorted distinct levels of each feature with the lowest dropped, and dummy names."""
-    parts = []
-    for f in features:
-        levels = train_calendar.where(F.col(f).isNotNull()).select(F.col(f).alias("_v")).distinct()
-        if f in NUMERIC_ONE_HOT:
-            levels = levels.select(F.col("_v").cast("bigint").alias("_num"), F.col("_v").cast("string").alias("level"))
-        else:
-            levels = levels.select(F.lit(None).cast("bigint").alias("_num"), F.col("_v").cast("string").alias("level"))
-        parts.append(levels.withColumn("feature", F.lit(f)))
-    allv = parts[0]
-    for p in parts[1:]:
-        allv = allv.unionByName(p)
+    """Sorted distinct levels of each feature with the lowest dropped, and dummy names.
+
+    One pass: every row yields its ``(feature, level)`` pairs, which are
+    reduced map-side to the distinct pairs.
+    """
+    pairs = F.array(*[
+        F.struct(
+            F.lit(f).alias("feature"),
+            F.col(f).cast("string").alias("level"),
+            (F.col(f).cast("bigint") if f in NUMERIC_ONE_HOT else F.lit(None).cast("bigint")).alias("_num"),
+        )
+        for f in features
+    ])
+    allv = train_calendar.select(F.inline(pairs)).where(F.col("level").isNotNull()).distinct()
     w = Window.partitionBy("feature").orderBy(F.col("_num").asc_nulls_last(), F.col("level"))
     ranked = allv.withColumn("_r", F.row_number().over(w))
     return ranked.where(F.col("_r") > 1).select(
