@@ -372,9 +372,6 @@ def box_stats(series: DataFrame, groupings: Sequence[str] = ("month", "day", "hr
     long = tagged.unpivot(["grouping", "value"], list(measures), "measure", "x")
     groups = ["grouping", "value", "measure"]
     freq = frequency_table(long, groups, "x")
-    moments = freq.groupBy(*groups).agg(
-        F.sum("cnt").alias("n"), (F.sum(F.col("cnt") * F.col("x")) / F.sum("cnt")).alias("mean")
-    )
     if approx_accuracy:
         q = long.groupBy(*groups).agg(F.percentile_approx("x", list(QUARTILES), approx_accuracy).alias("_q"))
         q = q.select(*groups, *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(("q1", "median", "q3"))])
@@ -385,18 +382,18 @@ def box_stats(series: DataFrame, groupings: Sequence[str] = ("month", "day", "hr
             F.col(quantile_column(0.5)).alias("median"),
             F.col(quantile_column(0.75)).alias("q3"),
         )
-    fences = q.withColumns(
-        {"_lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")), "_hi": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))}
-    )
-    whisk = freq.join(fences, groups).groupBy(*groups).agg(
-        F.min(F.when(F.col("x") >= F.col("_lo"), F.col("x"))).cast("double").alias("lower"),
-        F.max(F.when(F.col("x") <= F.col("_hi"), F.col("x"))).cast("double").alias("upper"),
+    # Values below ``lower`` are exactly those below the lower fence (and
+    # likewise above), so moments, whiskers and outliers share one aggregate.
+    lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
+    hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
+    out = freq.join(q, groups).groupBy(*groups, "q1", "median", "q3").agg(
+        F.sum("cnt").alias("n"),
+        (F.sum(F.col("cnt") * F.col("x")) / F.sum("cnt")).alias("mean"),
+        F.min(F.when(F.col("x") >= lo, F.col("x"))).cast("double").alias("lower"),
+        F.max(F.when(F.col("x") <= hi, F.col("x"))).cast("double").alias("upper"),
+        F.sum(F.when((F.col("x") < lo) | (F.col("x") > hi), F.col("cnt")).otherwise(0)).alias("outliers"),
     )
-    out = moments.join(q, groups).join(whisk, groups)
-    outl = freq.join(out.select(*groups, "lower", "upper"), groups).groupBy(*groups).agg(
-        F.sum(F.when((F.col("x") < F.col("lower")) | (F.col("x") > F.col("upper")), F.col("cnt")).otherwise(0)).alias("outliers")
-    )
-    return out.join(outl, groups).select(
+    return out.select(
         *groups, F.col("n").cast("bigint").alias("n"), "mean", "q1", "median", "q3", "lower", "upper",
         F.col("outliers").cast("bigint").alias("outliers"),
     )
