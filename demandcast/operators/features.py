@@ -255,3 +255,16 @@ def build_features(series: DataFrame, state: FittedState, keys: Sequence[str] =
     rows = interactions(rows)
     feats = feature_columns(state.levels)
     return rows.select(*keys, "pos", "date_time", *feats, *LABELS, "lag_lg_reg_user", "lag_lg_gs_user")
+
+
+def align_columns(df: DataFrame, like: DataFrame) -> DataFrame:
+    """``df`` with ``like``'s columns in ``like``'s order: missing ones as typed 0, extras dropped.
+
+    With one training vocabulary both splits already share a schema; this
+    aligns tables built elsewhere (an older model table, say).
+    """
+    have = set(df.columns)
+    cols = []
+    for name, dtype in like.dtypes:
+        cols.append(F.col(name) if name in have else F.lit(0).cast(dtype).alias(name))
+    return df.select(*cols)

@@ -85,3 +85,16 @@ def fold_rows(series: DataFrame, folds: DataFrame, keys: Sequence[str] = ("stati
         (F.col("pos") >= F.col("val_start")) & (F.col("pos") < F.col("val_end")), F.lit("validate")
     )
     return joined.withColumn("role", role).where(F.col("role").isNotNull())
+
+
+def row_slice(df: DataFrame, start: int, stop: int | None = None, keys: Sequence[str] = ("station_id",)) -> DataFrame:
+    """Rows at positions ``[start, stop)`` of each series (``pos`` must be present)."""
+    cond = F.col("pos") >= start
+    if stop is not None:
+        cond = cond & (F.col("pos") < stop)
+    return df.where(cond)
+
+
+def drop_warmup(df: DataFrame, n: int = 24, position: str = "pos") -> DataFrame:
+    """Rows from the ``n``-th position of their slice on (lags need ``n`` earlier rows)."""
+    return df.where(F.col(position) >= n)

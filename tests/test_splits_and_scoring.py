@@ -71,3 +71,15 @@ def test_seasonal_naive_backtest_scores(spark, small):
     got = jobs.seasonal_naive_backtest(spark, small).toPandas()
     assert set(got["user"]) <= {"guest_users", "registered_users"}
     assert got[["station_id", "fold", "user"]].drop_duplicates().shape[0] == len(got)
+
+
+def test_align_columns_adds_typed_zeros_and_drops_extras(spark):
+    like = spark.createDataFrame([(1, 2.0, 3)], "a long, b double, c int")
+    df = spark.createDataFrame([(5, 9)], "a long, z long")
+    out = features.align_columns(df, like)
+    assert out.dtypes == like.dtypes and tuple(out.first()) == (5, 0.0, 0)
+
+
+def test_row_slice_and_warmup(spark):
+    df = spark.createDataFrame([(1, i) for i in range(30)], "station_id long, pos long")
+    assert splits.row_slice(df, 5, 10).count() == 5 and splits.drop_warmup(df).count() == 6
