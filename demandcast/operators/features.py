@@ -268,3 +268,19 @@ def align_columns(df: DataFrame, like: DataFrame) -> DataFrame:
     for name, dtype in like.dtypes:
         cols.append(F.col(name) if name in have else F.lit(0).cast(dtype).alias(name))
     return df.select(*cols)
+
+
+def _clean_sql(select: str) -> str:
+    return clean.REPAIR_CTES_SQL + select
+
+
+# DuckDB statement of the calendar attributes, for the tests.
+CALENDAR_FEATURES_SQL = _clean_sql("""
+SELECT station_id, pos, date_time, hr, isodow(date_time) - 1 AS day, month(date_time) AS month,
+       CASE WHEN hr BETWEEN 6 AND 10 THEN 'morn' WHEN hr BETWEEN 11 AND 15 THEN 'aftern'
+            WHEN hr BETWEEN 16 AND 20 THEN 'eve' WHEN hr BETWEEN 21 AND 23 OR hr = 0 THEN 'night'
+            WHEN hr BETWEEN 1 AND 5 THEN 'postmid' END AS daypart,
+       CASE WHEN isodow(date_time) - 1 IN (5, 6) THEN 1 ELSE 0 END AS weekend,
+       CASE WHEN windspeed > 0 THEN 1 ELSE 0 END AS wind
+FROM clean
+""")

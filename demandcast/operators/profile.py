@@ -562,7 +562,7 @@ SELECT station_id, date, count(*) AS hours, sum(guest_users) AS guest_users,
 FROM clean GROUP BY station_id, date
 """)
 
-SEASONAL_PROFILE_SQL = _clean_sql("""
+_SLOT_PROFILE_SELECT = """
 SELECT station_id, isodow(date) - 1 AS day, hr,
        avg(guest_users::DOUBLE) AS guest_mean, quantile_cont(guest_users::DOUBLE, 0.5) AS guest_median,
        stddev_samp(guest_users::DOUBLE) AS guest_std, min(guest_users)::DOUBLE AS guest_min,
@@ -573,7 +573,9 @@ SELECT station_id, isodow(date) - 1 AS day, hr,
        max(registered_users)::DOUBLE AS register_max, quantile_cont(registered_users::DOUBLE, 0.25) AS register_25th,
        quantile_cont(registered_users::DOUBLE, 0.75) AS register_75th
 FROM deduped GROUP BY station_id, isodow(date) - 1, hr
-""")
+"""
+
+SEASONAL_PROFILE_SQL = _clean_sql(_SLOT_PROFILE_SELECT)
 
 LOG_DEMAND_SLOT_STATS_SQL = _clean_sql("""
 SELECT station_id, isodow(date_time) - 1 AS day, hr, count(*) AS n,
@@ -604,3 +606,26 @@ SELECT o.city_code, o.date_time, c.city_name, c.region_name, count(DISTINCT o.st
 FROM obs o LEFT JOIN cities c ON c.city_code = o.city_code
 GROUP BY o.city_code, o.date_time, c.city_name, c.region_name
 """)
+
+ATTACH_SLOT_STATS_SQL = _clean_sql("""
+SELECT station_id, pos, isodow(date_time) - 1 AS day, hr,
+       CASE WHEN hr BETWEEN 6 AND 10 THEN 'morn' WHEN hr BETWEEN 11 AND 15 THEN 'aftern'
+            WHEN hr BETWEEN 16 AND 20 THEN 'eve' WHEN hr BETWEEN 21 AND 23 OR hr = 0 THEN 'night'
+            WHEN hr BETWEEN 1 AND 5 THEN 'postmid' END AS daypart,
+       ln(registered_users + 0.1::DOUBLE) AS y,
+       avg(ln(registered_users + 0.1::DOUBLE)) OVER w AS slot_mean,
+       stddev_samp(ln(registered_users + 0.1::DOUBLE)) OVER w AS slot_std,
+       min(ln(registered_users + 0.1::DOUBLE)) OVER w AS slot_min,
+       max(ln(registered_users + 0.1::DOUBLE)) OVER w AS slot_max
+FROM clean WINDOW w AS (PARTITION BY station_id, isodow(date_time) - 1, hr)
+""")
+
+STANDARDIZED_PROFILE_SQL = _clean_sql(
+    ", prof AS (" + _SLOT_PROFILE_SELECT + ")\nSELECT station_id, day, hr, "
+    + ", ".join(
+        f"({c} - avg({c}) OVER s) / CASE WHEN stddev_pop({c}) OVER s IS NULL OR stddev_pop({c}) OVER s = 0 "
+        f"THEN 1 ELSE stddev_pop({c}) OVER s END AS {c}"
+        for c in PROFILE_COLUMNS
+    )
+    + " FROM prof WINDOW s AS (PARTITION BY station_id)"
+)

@@ -98,3 +98,24 @@ def row_slice(df: DataFrame, start: int, stop: int | None = None, keys: Sequence
 def drop_warmup(df: DataFrame, n: int = 24, position: str = "pos") -> DataFrame:
     """Rows from the ``n``-th position of their slice on (lags need ``n`` earlier rows)."""
     return df.where(F.col(position) >= n)
+
+
+# DuckDB statement of the chronological split, for the tests.
+CHRONOLOGICAL_SPLIT_SQL = """
+WITH v AS (
+  SELECT *, CAST(CAST(date AS DATE) AS TIMESTAMP) + hr * INTERVAL 1 HOUR AS date_time FROM hourly_usage
+  WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(date AS DATE) IS NOT NULL
+    AND hr BETWEEN 0 AND 23
+), p AS (
+  SELECT station_id, date_time,
+         row_number() OVER (PARTITION BY station_id ORDER BY date_time, received_at, city_code NULLS FIRST,
+           weather NULLS FIRST, temperature NULLS FIRST, feels_like_temperature NULLS FIRST,
+           relative_humidity NULLS FIRST, windspeed NULLS FIRST, psi NULLS FIRST, guest_users NULLS FIRST,
+           registered_users NULLS FIRST) - 1 AS pos,
+         count(*) OVER (PARTITION BY station_id) AS n
+  FROM v
+), c AS (SELECT *, CAST(round_even(0.8::DOUBLE * n, 0) AS BIGINT) AS cut FROM p)
+SELECT station_id, pos, 'train' AS split, date_time, cut FROM c WHERE pos < cut
+UNION ALL
+SELECT station_id, pos, 'test' AS split, date_time, cut FROM c WHERE pos >= greatest(cut - 24, 0)
+"""

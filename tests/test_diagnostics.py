@@ -64,3 +64,11 @@ def test_lags_count_rows(spark):
     df = series_of(spark, list(range(30)))
     out = diagnostics.lag_and_difference(df).orderBy("pos").collect()
     assert out[23]["reg_user_lag"] is None and out[24]["reg_user_lag"] == 0 and out[29]["reg_user_lag"] == 5
+
+
+@pytest.mark.parametrize("name", ["lag_and_difference", "rolling_stats"])
+def test_window_diagnostics_match_duckdb(spark, small, odd, name):
+    from tests.helpers import assert_matches
+
+    for folder in (small, odd):
+        assert_matches(getattr(jobs, name)(spark, folder), folder, getattr(diagnostics, f"{name.upper()}_SQL"))

@@ -11,7 +11,8 @@ from tests.helpers import assert_matches
 
 @pytest.mark.parametrize("name", ["null_counts", "negative_counts", "summary_stats", "day_coverage_histogram",
                                   "daily_totals", "seasonal_profile", "log_demand_slot_stats",
-                                  "temperature_gap_counts", "weather_value_counts", "city_hourly_demand"])
+                                  "temperature_gap_counts", "weather_value_counts", "city_hourly_demand",
+                                  "attach_slot_stats", "standardized_profile"])
 def test_reports_match_duckdb(spark, small, odd, name):
     for folder in (small, odd):
         assert_matches(getattr(jobs, name)(spark, folder), folder, getattr(profile, f"{name.upper()}_SQL"))

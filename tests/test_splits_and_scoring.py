@@ -83,3 +83,12 @@ def test_align_columns_adds_typed_zeros_and_drops_extras(spark):
 def test_row_slice_and_warmup(spark):
     df = spark.createDataFrame([(1, i) for i in range(30)], "station_id long, pos long")
     assert splits.row_slice(df, 5, 10).count() == 5 and splits.drop_warmup(df).count() == 6
+
+
+@pytest.mark.parametrize("name,module", [("chronological_split", splits), ("calendar_features", features),
+                                         ("seasonal_naive_forecast", evaluate)])
+def test_split_calendar_naive_match_duckdb(spark, small, odd, name, module):
+    from tests.helpers import assert_matches
+
+    for folder in (small, odd):
+        assert_matches(getattr(jobs, name)(spark, folder), folder, getattr(module, f"{name.upper()}_SQL"))
