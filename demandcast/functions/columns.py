@@ -29,7 +29,7 @@ NUMERIC_FEED_COLUMNS = ("hr",) + VALUE_COLUMNS[1:]
 ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 # Weather normalisation: upper-case the raw text, then take the first rule
-# whose reference text contains it.  Values that match no rule pass through.
+# whose rule text contains it.  Values that match no rule pass through.
 WEATHER_RULES = (
     ("CLOUDY", ("CLOUDY",)),
     ("CLEAR", ("CLEAR",)),
