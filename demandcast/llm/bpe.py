@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Words whose ids a task keeps, and pairs of tokens whose compatibility it keeps.
-KEPT_WORDS = 600_000
-KEPT_PAIRS = 1_000_000
+KEPT_WORDS = 400_000
+KEPT_PAIRS = 250_000
 #: Added to the code of a word's last character, so that it differs from the same one inside a word.
 WORD_END = 1 << 16
 
@@ -77,7 +77,7 @@ class Encoder:
                 inner = inner[:-1] + chr(ord(inner[-1]) + WORD_END)
             self.found.add_word(inner, (len(inner), i))
         self.found.make_automaton()
-        self.fit: dict[tuple[int, int], bool] = {}
+        self.fit: dict[int, bool] = {}
         self.words: dict[str, bytes] = {}
         self.known: dict[bytes, bytes] = {}
 
@@ -87,26 +87,19 @@ class Encoder:
         Takes the merges back, the latest first, and looks whether the tokens
         then at the border would have been merged before they were used up.
         """
-        fits = self.fit.get((left, right))
-        if fits is None:
-            x, y, x_used, y_used = left, right, len(self.parts), len(self.parts)
-            while True:
-                across = self.merged.get((x, y), len(self.parts))
-                # Of equal merges the one further left comes first.
-                if across < x_used and across <= y_used and across < len(self.parts):
-                    fits = False
-                elif max(x, y) < self.singles:
-                    fits = True
-                elif x > y:
-                    x, x_used = self.parts[x][1], x
-                else:
-                    y, y_used = self.parts[y][0], y
-                if fits is not None:
-                    break
-            if len(self.fit) >= KEPT_PAIRS:
-                self.fit.clear()
-            self.fit[left, right] = fits
-        return fits
+        never = len(self.parts)
+        x, y, x_used, y_used = left, right, never, never
+        while True:
+            across = self.merged.get((x, y), never)
+            # Of equal merges the one further left comes first.
+            if across < x_used and across <= y_used and across < never:
+                return False
+            if x < self.singles and y < self.singles:
+                return True
+            if x > y:
+                x, x_used = self.parts[x][1], x
+            else:
+                y, y_used = self.parts[y][0], y
 
     def word(self, word: str) -> list[int]:
         """Own numbers of the tokens of one word, given as byte letters."""
@@ -114,18 +107,28 @@ class Encoder:
         starting: list[list[tuple[int, int]]] = [[] for _ in range(size)]
         for last, (length, token) in self.found.iter(word[:-1] + chr(ord(word[-1]) + WORD_END)):
             starting[last + 1 - length].append((last + 1, token))
-        tokens, places, open_ = [], [0], [True] * (size + 1)
-        while places[-1] < size:
-            choices = starting[places[-1]]  # the longest is the last
+        open_, tokens, places, last, place = [True] * (size + 1), [], [], -1, 0
+        fit = self.fit
+        while place < size:
+            choices = starting[place]  # the longest is the last
             while choices:
                 end, token = choices.pop()
-                if open_[end] and (not tokens or self.compatible(tokens[-1], token)):
+                if not open_[end]:
+                    continue
+                fits = last < 0 or fit.get(pair := last << 32 | token)
+                if fits is None:
+                    if len(fit) >= KEPT_PAIRS:
+                        fit.clear()
+                    fits = fit[pair] = self.compatible(last, token)
+                if fits:
                     tokens.append(token)
-                    places.append(end)
+                    places.append(place)
+                    last, place = token, end
                     break
-            else:
-                open_[places.pop()] = False
+            else:  # no token leads on from here
+                open_[place] = False
                 tokens.pop()
+                place, last = places.pop(), tokens[-1] if tokens else -1
         return tokens
 
     def _plain(self, text: str) -> bytes:
@@ -159,17 +162,13 @@ class Encoder:
     def encode(self, text: bytes | None) -> bytes:
         """Ids of a UTF-8 text."""
         chunks, known = (text or b"").split(), self.known
-        try:
-            return b"".join([known[c] for c in chunks])
-        except KeyError:
-            if len(known) >= KEPT_WORDS:
-                known.clear()
-        ids = []
-        for chunk in chunks:
-            if chunk not in known:
-                known[chunk] = self._chunk(chunk)
-            ids.append(known[chunk])
-        return b"".join(ids)
+        new = set(chunks).difference(known)
+        if len(known) + len(new) > KEPT_WORDS:
+            known.clear()
+            new = set(chunks)
+        for chunk in new:
+            known[chunk] = self._chunk(chunk)
+        return b"".join(map(known.__getitem__, chunks))
 
 
 class Decoder:

@@ -22,9 +22,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from demandcast.llm.work import saved
+
 BLOCK_IDS = 1 << 21
 #: Runs of characters between white space whose ids a task keeps.
 KEPT_WORDS = 1_000_000
+#: A control character that gives one id, which no text without it gives.
+MARK = "\x7f"
 _BLOCK = "part int, block int, before bigint, n_ids bigint, keys binary, sizes binary, ranked binary, control binary, data binary"
 #: The four lengths, less one, that each control byte stands for.
 _LENGTHS = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3).astype(np.int64) + 1
@@ -65,25 +69,35 @@ class _Words:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        a, b, both = self._ids(["x", "yz", "x \nyz"])
-        if a + b != both:
+        x, mark, both = self._ids(["x", MARK, f"x {MARK}\nx"])
+        if len(mark) != 1 or both != x + mark + x:
             raise ValueError("the tokenizer must split texts at white space")
+        self.mark = mark[0]
         self.known: dict[bytes, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode words together, with a mark between them that shows where each one's ids end."""
+        marked = [w for w in words if MARK.encode() in w]
+        self.known |= {w: np.array(i, "<u4").tobytes() for w, i in zip(marked, self._ids([w.decode() for w in marked]), strict=True)}
+        plain = [w for w in words if MARK.encode() not in w] if marked else words
+        for start in range(0, len(plain), 1000):
+            part = plain[start : start + 1000]
+            ids = np.array(self._ids([f" {MARK} ".join([*(w.decode() for w in part), ""])])[0], "<u4")
+            ends, ids = (4 * np.flatnonzero(ids == self.mark)).tolist(), ids.tobytes()
+            self.known |= {w: ids[a:b] for w, a, b in zip(part, [0, *(e + 4 for e in ends[:-1])], ends, strict=True)}
+
     def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
         for start in range(0, len(texts), 256):
             split = [(t or b"").split() for t in texts[start : start + 256]]
-            new = list({w for words in split for w in words if w not in self.known})
-            if len(self.known) + len(new) > KEPT_WORDS:
+            words = set().union(*split)
+            if len(self.known) + len(words) > KEPT_WORDS:
                 self.known.clear()
-                new = list({w for words in split for w in words})
-            for word, ids in zip(new, self._ids([w.decode() for w in new]), strict=True):
-                self.known[word] = np.array(ids, "<u4").tobytes()
+            self._learn(list(words.difference(self.known)))
             for words in split:
-                yield b"".join([self.known[w] for w in words])
+                yield b"".join(map(self.known.__getitem__, words))
 
 
 @lru_cache(2)
@@ -93,15 +107,15 @@ def _words(definition: str) -> _Words:
 
 def _block(keys: list[int], texts: list[bytes]) -> dict:
     ids = np.frombuffer(b"".join(texts), "<u4")
-    seen, places, n = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-n, kind="stable")
-    number = np.empty(len(seen), np.uint32)
-    number[order] = np.arange(len(seen))
-    control, data = pack(number[places])
+    n = np.bincount(ids)
+    ranked = np.argsort(-n, kind="stable")[: np.count_nonzero(n)]
+    number = np.zeros(len(n), np.uint32)
+    number[ranked] = np.arange(len(ranked))
+    control, data = pack(number[ids])
     sizes = np.array([len(t) // 4 for t in texts], "<u4")
     return {
         "n_ids": len(ids), "keys": np.array(keys, "<i8").tobytes(), "sizes": sizes.tobytes(),
-        "ranked": seen[order].astype("<u4").tobytes(), "control": control, "data": data,
+        "ranked": ranked.astype("<u4").tobytes(), "control": control, "data": data,
     }
 
 
@@ -153,9 +167,9 @@ def _documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def read(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
     """Documents of token files: ``key``, ``start`` (ids of all before), ``n_tokens`` and ``ids`` (little-endian, 4 bytes each)."""
     blocks = spark.read.schema(_BLOCK).parquet(path)
-    sizes = blocks.groupBy("part").agg(F.sum("n_ids").alias("size"))
-    first = F.sum("size").over(Window.orderBy("part")) - F.col("size")  # one row for each task that wrote
+    sizes = blocks.groupBy("part").agg(F.sum("n_ids").alias("size"))  # one row for each task that wrote
+    firsts = saved(sizes.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("first")))
     found = blocks.mapInPandas(_documents, "key bigint, part int, start bigint, n_tokens bigint, ids binary")
-    return found.join(sizes.select("part", first.alias("first")), "part").select(
+    return found.join(firsts, "part").select(
         F.col("key").alias(key), (F.col("start") + F.col("first")).alias("start"), "n_tokens", "ids"
     )
