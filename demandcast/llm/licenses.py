@@ -3,9 +3,9 @@
 The whole text, its paragraphs and its lines are passages. A passage and a
 licence template are both normalised to lower-case words, and compared by the
 Dice coefficient of their sets of word pairs: twice the shared pairs over the
-sum of both sizes. Two sets whose sizes differ too much can't reach the least
-coefficient. So each template is listed under the sizes it can match, and a
-passage only meets the templates that are listed under its own size.
+sum of both sizes. Texts whose lengths differ too much can't be alike enough.
+So each template is listed under the numbers of words that it can match, and a
+passage only meets the templates that are listed under its own number.
 
 Null and empty texts have no matches. Ties between templates of one passage
 keep them all, and repeated rows are matched alike.
@@ -80,34 +80,54 @@ TEMPLATES: Mapping[str, tuple[str, ...]] = {
 }
 
 
-def word_pairs(text: Column) -> Column:
-    """The distinct pairs of neighbouring words of a text, normalised to small letters and digits."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    following = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
-    pairs = F.zip_with(F.slice(words, 1, F.size(following)), following, lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(pairs)
+def _normalised(text: Column) -> Column:
+    """Lower-case words with single spaces between them; line ends stay."""
+    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
+
+
+def _pairs(words: Column) -> Column:
+    """Hashes of the distinct pairs of neighbouring words."""
+    listed = F.split(words, " ")
+    following = F.slice(listed, 2, F.greatest(F.size(listed) - 1, F.lit(0)))
+    return F.array_distinct(F.zip_with(F.slice(listed, 1, F.size(following)), following, lambda a, b: F.xxhash64(a, b)))
+
+
+def _spaces(words: Column) -> Column:
+    """Pairs of neighbouring words, repeats included: one for each space."""
+    return F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit("")))
 
 
 def scan(docs: DataFrame, key: str = "doc_id", templates: Mapping[str, tuple[str, ...]] = TEMPLATES, least: float = 0.8) -> DataFrame:
-    """``key``, ``license``, ``dice`` and ``passage`` of the best passage for each licence found in a document."""
-    rows = [F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, texts in templates.items() for text in texts]
-    known = docs.sparkSession.range(1).select(F.explode(F.array(*rows)).alias("template"))
-    known = known.select("template.license", word_pairs(F.col("template.text")).alias("known"))
+    """``key``, ``license``, ``dice`` and ``passage`` (normalised) of the best passage for each licence found in a document."""
+    texts = [F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, texts in templates.items() for text in texts]
+    known = docs.sparkSession.range(1).select(F.explode(F.array(*texts)).alias("template"))
+    words = F.trim(F.replace(_normalised(F.col("template.text")), F.lit("\n"), F.lit(" ")))
+    known = known.select("template.license", F.regexp_replace(words, " +", " ").alias("words"))
+    known = known.select("license", _pairs(F.col("words")).alias("known"), _spaces(F.col("words")).alias("length"))
     # Dice is at most 2 * smaller / (smaller + larger).
     ratio = least / (2 - least)
-    smallest, largest = F.ceil(F.size("known") * ratio - 1e-9).cast("int"), F.floor(F.size("known") / ratio + 1e-9).cast("int")
-    listed = known.select("license", "known", F.explode(F.sequence(smallest, largest)).alias("n_pairs"))
+    smallest, largest = F.ceil(F.size("known") * ratio - 1e-9).cast("int"), F.floor(F.col("length") / ratio + 1e-9).cast("int")
+    listed = known.select(F.struct("license", "known").alias("template"), F.explode(F.sequence(smallest, largest)).alias("length"))
+    listed = listed.groupBy("length").agg(F.collect_list("template").alias("templates"))
 
-    text = F.col("text")
-    passages = F.array_distinct(F.concat(F.array(text), F.split(text, r"\n\s*\n"), F.split(text, "\n")))
+    text, none = F.col("text"), F.array().cast("array<string>")
+    passages = F.concat(
+        F.split(text, "\n"),
+        F.when(F.contains(text, F.lit("\n")), F.array(text)).otherwise(none),
+        F.when(text.rlike(r"\n ?\n"), F.split(text, r"\n(?: ?\n)+")).otherwise(none),
+    )
+    one_line = F.when(F.contains("passage", F.lit("\n")), F.regexp_replace("passage", r"\s+", " ")).otherwise(F.col("passage"))
     found = (
-        docs.select(F.col(key), text)
-        .where(text.isNotNull())
+        docs.where(text.isNotNull())
+        .select(key, _normalised(text).alias("text"))
         .select(key, F.explode(passages).alias("passage"))
-        .withColumn("pairs", word_pairs(F.col("passage")))
-        .withColumn("n_pairs", F.size("pairs"))
-        .join(F.broadcast(listed), "n_pairs")
-        .withColumn("dice", 2 * F.size(F.array_intersect("pairs", "known")) / (F.col("n_pairs") + F.size("known")))
+        .select(key, F.trim(one_line).alias("passage"))
+        .withColumn("length", _spaces(F.col("passage")))
+        .join(F.broadcast(listed), "length")
+        .withColumn("pairs", _pairs(F.col("passage")))
+        .select(key, "passage", "pairs", F.explode("templates").alias("template"))
+        .select(key, "passage", "pairs", "template.*")
+        .withColumn("dice", 2 * F.size(F.array_intersect("pairs", "known")) / (F.size("pairs") + F.size("known")))
         .where(F.col("dice") >= least)
     )
     best = F.max(F.struct("dice", "passage"))
