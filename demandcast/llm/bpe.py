@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Words whose ids a task keeps, and pairs of tokens whose compatibility it keeps.
-KEPT_WORDS = 400_000
-KEPT_PAIRS = 250_000
+KEPT_WORDS = 200_000
+KEPT_PAIRS = 150_000
 #: Added to the code of a word's last character, so that it differs from the same one inside a word.
 WORD_END = 1 << 16
 

@@ -26,7 +26,7 @@ from demandcast.llm.work import saved
 
 BLOCK_IDS = 1 << 21
 #: Runs of characters between white space whose ids a task keeps.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 1_500_000
 #: A control character that gives one id, which no text without it gives.
 MARK = "\x7f"
 _BLOCK = "part int, block int, before bigint, n_ids bigint, keys binary, sizes binary, ranked binary, control binary, data binary"
