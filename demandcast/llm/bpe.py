@@ -17,6 +17,7 @@ repeated rows alike.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,8 +31,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Words whose ids a task keeps, and pairs of tokens whose compatibility it keeps.
-KEPT_WORDS = 200_000
-KEPT_PAIRS = 150_000
+KEPT_WORDS = 400_000
+KEPT_PAIRS = 250_000
 #: Added to the code of a word's last character, so that it differs from the same one inside a word.
 WORD_END = 1 << 16
 
@@ -232,3 +233,23 @@ def decode(spark: SparkSession, ids: Column, tokenizer: str) -> Column:
             yield pd.Series([decoder.decode(r) for r in rows], index=rows.index, dtype=object)
 
     return decoded(ids)
+
+
+def round_trip(spark: SparkSession, text: Column, tokenizer: str) -> Column:
+    """Struct of each text's ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``, the digest of what its ids decode to.
+
+    Ids and decoded texts stay in the task that makes them.
+    """
+    shared = spark.sparkContext.broadcast(tokenizer)
+
+    @F.pandas_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, decoder = _encoder(shared.value), _decoder(shared.value)
+        for texts in batches:
+            rows = []
+            for ids in map(encoder.encode, texts):
+                decoded = decoder.decode(ids)
+                rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()))
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"], index=texts.index)
+
+    return digests(text.cast("binary"))

@@ -126,13 +126,8 @@ def stored_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None
 def token_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Number and digest of every document's ids, and digest of the text that they decode to."""
     definition = bpe.definition(tokenizer or tokenizer_path())
-    encoded = documents(spark, folder).select("doc_id", bpe.encode(spark, F.col("text"), definition).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(spark, F.col("ids"), definition), 256).alias("decoded_sha256"),
-    )
+    digests = bpe.round_trip(spark, F.col("text"), definition)
+    return documents(spark, folder).select("doc_id", digests.alias("found")).select("doc_id", "found.*")
 
 
 def license_matches(spark: SparkSession, folder: str) -> DataFrame:
