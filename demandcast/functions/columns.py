@@ -26,7 +26,7 @@ COUNT_COLUMNS = ("guest_users", "registered_users")
 # Numeric feed columns reported by the summary statistics, in feed order.
 NUMERIC_FEED_COLUMNS = ("hr",) + VALUE_COLUMNS[1:]
 
-ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Weather normalisation: upper-case the raw text, then take the first rule
 # whose rule text contains it.  Values that match no rule pass through.
@@ -128,14 +128,6 @@ def positive_log(c: str | Column) -> Column:
     return F.when(x > 0, F.ln(x))
 
 
-def safe_div(a: Column, b: Column) -> Column:
-    return F.try_divide(a, b)
-
-
-def round_half_even(c: Column, scale: int) -> Column:
-    return F.bround(c, scale)
-
-
 def invert_log_difference(pred: Column, lagged_log: Column, offset: float = 0.1) -> Column:
     """Count from a predicted log change: rint(max(0, exp(d + lg) - offset)), halves to even."""
     raw = F.exp(pred + lagged_log) - F.lit(offset)

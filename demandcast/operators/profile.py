@@ -357,8 +357,8 @@ def kernel_density(series: DataFrame, keys: Sequence[str] = ("station_id",), poi
     )
 
 
-def box_stats(series: DataFrame, groupings: Sequence[str] = ("month", "day", "hr"), measures: Sequence[str] = C.COUNT_COLUMNS, approx_accuracy: int | None = None) -> DataFrame:
-    """Box-plot numbers per grouping value and measure.
+def box_stats(series: DataFrame, groupings: Sequence[str] = ("month", "day", "hr"), measures: Sequence[str] = C.COUNT_COLUMNS, approx_accuracy: int | None = None, value_type: str = "int") -> DataFrame:
+    """Box-plot numbers per grouping value and measure; ``value_type`` is the type of ``value``.
 
     Exact mode uses the frequency table of each (grouping, value, measure);
     ``approx_accuracy`` uses ``percentile_approx`` instead.  Whiskers and
@@ -366,7 +366,7 @@ def box_stats(series: DataFrame, groupings: Sequence[str] = ("month", "day", "hr
     """
     rows = series.withColumns({"month": F.month("date_time"), "day": C.weekday("date_time"), "hr": F.col("hr")})
     tagged = rows.select(
-        F.inline(F.array(*[F.struct(F.lit(g).alias("grouping"), F.col(g).cast("int").alias("value")) for g in groupings])),
+        F.inline(F.array(*[F.struct(F.lit(g).alias("grouping"), F.col(g).cast(value_type).alias("value")) for g in groupings])),
         *measures,
     )
     long = tagged.unpivot(["grouping", "value"], list(measures), "measure", "x")
@@ -384,8 +384,9 @@ def box_stats(series: DataFrame, groupings: Sequence[str] = ("month", "day", "hr
         )
     # Values below ``lower`` are exactly those below the lower fence (and
     # likewise above), so moments, whiskers and outliers share one aggregate.
-    lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
-    hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
+    # Fences are rounded, so that a value lying on one counts as inside.
+    lo = F.round(F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")), 6)
+    hi = F.round(F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")), 6)
     out = freq.join(q, groups).groupBy(*groups, "q1", "median", "q3").agg(
         F.sum("cnt").alias("n"),
         (F.sum(F.col("cnt") * F.col("x")) / F.sum("cnt")).alias("mean"),
@@ -412,6 +413,16 @@ def group_mean_ci(series: DataFrame, by: Sequence[str] = ("daypart", "weather"),
                     (F.col("mean") - half).alias("ci_low"), (F.col("mean") + half).alias("ci_high"))
 
 
+def demand_curves(series: DataFrame) -> DataFrame:
+    """Mean rentals with a 95% interval, by hour for each weekday and for calm against windy hours."""
+    curves = F.array(
+        F.struct(F.concat(F.lit("day_"), C.weekday("date_time").cast("string")).alias("grouping"), F.col("hr").alias("value")),
+        F.struct(F.lit("wind").alias("grouping"), C.threshold_flag("windspeed").alias("value")),
+    )
+    rows = series.select(F.inline(curves), *C.COUNT_COLUMNS).where(F.col("value").isNotNull())
+    return group_mean_ci(rows, by=("grouping", "value"))
+
+
 def group_trend(series: DataFrame, ys: Sequence[str] = C.COUNT_COLUMNS, xs: Sequence[str] = C.MEASURE_COLUMNS, by: str = "daypart") -> DataFrame:
     """Least-squares line of each y on each x, over all rows and per ``by`` group.
 
@@ -453,7 +464,7 @@ def group_trend(series: DataFrame, ys: Sequence[str] = C.COUNT_COLUMNS, xs: Sequ
         slope.alias("slope"),
         (F.col("ay") - slope * F.col("ax")).alias("intercept"),
         F.when(F.col("sxx") * F.col("syy") != 0, F.col("sxy") * F.col("sxy") / (F.col("sxx") * F.col("syy"))).alias("r2"),
-        F.when(F.col("n") >= 3, F.sqrt(F.greatest(resid, F.lit(0.0)) / ((F.col("n") - 2) * F.col("sxx")))).alias("slope_se"),
+        F.when((F.col("n") >= 3) & (F.col("sxx") != 0), F.sqrt(F.greatest(resid, F.lit(0.0)) / ((F.col("n") - 2) * F.col("sxx")))).alias("slope_se"),
     )
 
 

@@ -24,7 +24,7 @@ def split_positions(feed: DataFrame, frac: float = 0.8, overlap: int = 24, keys:
     rows = valid_rows(feed).withColumn("date_time", C.hour_start("date", "hr"))
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in ORDER_COLUMNS])
     rows = rows.withColumns(
-        {"pos": F.row_number().over(w) - 1, "n": F.count(F.lit(1)).over(Window.partitionBy(*keys))}
+        {"pos": (F.row_number().over(w) - 1).cast("bigint"), "n": F.count(F.lit(1)).over(Window.partitionBy(*keys))}
     )
     return rows.withColumn("cut", F.rint(F.col("n") * F.lit(frac)).cast("bigint"))
 

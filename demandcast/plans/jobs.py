@@ -7,11 +7,14 @@ the small fitted vocabulary and histogram bounds.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions import columns as C
-from demandcast.operators import clean, diagnostics, evaluate, features, profile, splits
+from demandcast.operators import clean, coverage, diagnostics, evaluate, features, profile, splits
+from demandcast.session import work_dir
 from demandcast.sources import feed as src
 
 
@@ -75,10 +78,29 @@ def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_raw_feed(spark: SparkSession, folder: str) -> DataFrame:
-    valid, _ = src.ingest_raw_feed(_feed(spark, folder))
+    """Valid rows, written by date; rejected rows are written beside them with a reason."""
+    valid, _ = src.ingest_raw_feed(_feed(spark, folder), f"{work_dir(spark)}/ingest/{uuid4().hex}")
     return valid
 
 
+def corrected_hourly_usage(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage.corrected_hourly_usage(_feed(spark, folder))
+
+
+def station_registry_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    stations = src.read_table(spark, folder, "stations", src.STATIONS_SCHEMA)
+    return coverage.station_registry_coverage(_feed(spark, folder), stations, src.read_cities(spark, folder))
+
+
+def demand_curves(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.demand_curves(_clean(spark, folder))
+
+
+def temperature_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """How the air temperature is spread in each kind of weather and in each month."""
+    return profile.box_stats(_clean(spark, folder), ("weather", "month"), ("temperature",), value_type="string").drop("measure")
+
+
 # Feed profiles -------------------------------------------------------------
 
 def summary_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,17 +308,12 @@ def build_features(spark: SparkSession, folder: str) -> DataFrame:
 
 # Forecasting --------------------------------------------------------------------
 
-# Trees (forest) and boosting rounds (boosted) per fit in the published jobs.
-# The grids list 500-600; a local run of the whole search with that many
-# trees takes hours, so the jobs cap them and keep every other grid value.
-# Pass ``tree_budget=None`` to ``ForecastRun`` for the full grids.
-JOB_TREE_BUDGET = 10
-
-
-def forecast_run(spark: SparkSession, folder: str, tree_budget: int | None = JOB_TREE_BUDGET):
+def forecast_run(spark: SparkSession, folder: str, families: tuple[str, ...] | None = None):
+    from demandcast.operators import models
     from demandcast.plans.forecast import ForecastRun, run_folder
 
-    return ForecastRun(spark, folder, run_folder(spark, folder), tree_budget=tree_budget)
+    families = families or models.FAMILIES
+    return ForecastRun(spark, folder, run_folder(spark, folder, families), families=families)
 
 
 def prepare_model_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -305,37 +322,37 @@ def prepare_model_tables(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run.stage_dir('prepare')}/features")
 
 
-def tune_hyperparameters(spark: SparkSession, folder: str) -> DataFrame:
-    run = forecast_run(spark, folder)
+def tune_hyperparameters(spark: SparkSession, folder: str, families: tuple[str, ...] | None = None) -> DataFrame:
+    run = forecast_run(spark, folder, families)
     run.tune()
     return run.tune_scores()
 
 
-def backtest_models(spark: SparkSession, folder: str) -> DataFrame:
-    run = forecast_run(spark, folder)
+def backtest_models(spark: SparkSession, folder: str, families: tuple[str, ...] | None = None) -> DataFrame:
+    run = forecast_run(spark, folder, families)
     run.evaluate()
     return run.read("evaluate", "fold_scores").select("fold", "model", "user", "r2", "rmse", "y_mean", "rmse_to_y_mean")
 
 
-def evaluate_and_select(spark: SparkSession, folder: str) -> DataFrame:
-    run = forecast_run(spark, folder)
+def evaluate_and_select(spark: SparkSession, folder: str, families: tuple[str, ...] | None = None) -> DataFrame:
+    run = forecast_run(spark, folder, families)
     run.evaluate()
     return run.read("evaluate", "cv_summary").select(
         "user", "model", "r2", "rmse", "y_mean", "rmse_to_y_mean", "rank", "winner")
 
 
-def holdout_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    run = forecast_run(spark, folder)
+def holdout_forecast(spark: SparkSession, folder: str, families: tuple[str, ...] | None = None) -> DataFrame:
+    run = forecast_run(spark, folder, families)
     run.evaluate()
     return run.read("evaluate", "holdout_forecast")
 
 
-def forecast_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
-    return forecast_run(spark, folder).run()
+def forecast_end_to_end(spark: SparkSession, folder: str, families: tuple[str, ...] | None = None) -> DataFrame:
+    return forecast_run(spark, folder, families).run()
 
 
-def score_with_saved_models(spark: SparkSession, folder: str) -> DataFrame:
-    run = forecast_run(spark, folder)
+def score_with_saved_models(spark: SparkSession, folder: str, families: tuple[str, ...] | None = None) -> DataFrame:
+    run = forecast_run(spark, folder, families)
     run.evaluate()
     return run.score_saved()
 
@@ -343,7 +360,7 @@ def score_with_saved_models(spark: SparkSession, folder: str) -> DataFrame:
 def _family_forecast(spark: SparkSession, folder: str, family: str, tuned: bool) -> DataFrame:
     from demandcast.operators import models
 
-    run = forecast_run(spark, folder)
+    run = forecast_run(spark, folder, (family,))
     if tuned:
         run.tune()
         params = run.tuned_params()[family]
@@ -352,7 +369,7 @@ def _family_forecast(spark: SparkSession, folder: str, family: str, tuned: bool)
         params = {count: models.DEFAULT_PARAMS[family] for count in evaluate.USER_LABELS}
     train = run.table(splits.TRAIN).where(F.col("pos") >= evaluate.WARMUP)
     fc = evaluate.forecast_family(family, params, train, run.table(splits.TEST), run.feature_names(),
-                                  ["station_id"], run.tree_budget)
+                                  ["station_id"])
     return evaluate.family_forecast_rows(fc)
 
 
@@ -368,6 +385,39 @@ def boosted_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return _family_forecast(spark, folder, "boosted", tuned=True)
 
 
+# The whole run with the linear family alone, which finishes in minutes where
+# searching forests and boosted trees of 500 to 600 trees takes hours.
+
+def lasso_search_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of the penalties tried for each user type."""
+    return tune_hyperparameters(spark, folder, ("lasso",))
+
+
+def lasso_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of the tuned linear models on each validation fold."""
+    return backtest_models(spark, folder, ("lasso",))
+
+
+def lasso_cv_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean scores of the tuned linear models over the validation folds."""
+    return evaluate_and_select(spark, folder, ("lasso",))
+
+
+def lasso_holdout_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts of the test rows by linear models tuned and refitted on all training rows."""
+    return holdout_forecast(spark, folder, ("lasso",))
+
+
+def lasso_saved_model_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts of the test rows by the saved linear models, nothing refitted."""
+    return score_with_saved_models(spark, folder, ("lasso",))
+
+
+def lasso_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
+    """From the raw feed to the scored holdout forecast of total demand, with linear models."""
+    return forecast_end_to_end(spark, folder, ("lasso",))
+
+
 # Exploratory report -------------------------------------------------------------
 
 def explore_demand_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -149,7 +149,7 @@ def ingest_raw_feed(feed: DataFrame, out_dir: str | None = None) -> tuple[DataFr
     counts: dict = {}
     if out_dir is not None:
         base = out_dir.rstrip("/")
-        valid.write.mode("errorifexists").partitionBy("date").parquet(f"{base}/valid")
+        valid.repartition("date").write.mode("errorifexists").partitionBy("date").parquet(f"{base}/valid")
         quarantine.write.mode("errorifexists").parquet(f"{base}/quarantine")
         spark = feed.sparkSession
         valid = spark.read.schema(VALID_SCHEMA).parquet(f"{base}/valid").select(*FEED_COLUMNS)
