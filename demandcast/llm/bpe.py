@@ -26,7 +26,7 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -222,6 +222,22 @@ def encode(spark: SparkSession, text: Column, tokenizer: str) -> Column:
     return encoded(text.cast("binary"))
 
 
+def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``docs`` with ``ids`` in place of ``text``, passed on a few rows at a time, so that a task holds few ids."""
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    kept = [c for c in docs.columns if c not in ("text", "ids")]
+
+    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = _encoder(shared.value)
+        for rows in batches:
+            for start in range(0, len(rows), 256):
+                part = rows.iloc[start : start + 256]
+                yield part[kept].assign(ids=[encoder.encode(t) for t in part["text"]])
+
+    rows = docs.select(*kept, F.col("text").cast("binary").alias("text"))
+    return rows.mapInPandas(encoded, rows.drop("text").withColumn("ids", F.lit(b"")).schema)
+
+
 def decode(spark: SparkSession, ids: Column, tokenizer: str) -> Column:
     """UTF-8 text, as bytes, of each row's ids."""
     shared = spark.sparkContext.broadcast(tokenizer)

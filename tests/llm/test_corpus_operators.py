@@ -76,6 +76,8 @@ def test_bpe_columns_keep_null_and_empty_texts(spark, docs, nothing, tokenizer):
     ids = bpe.encode(spark, F.col("text"), tokenizer)
     rows = docs.select("doc_id", ids.alias("ids")).withColumn("back", bpe.decode(spark, F.col("ids"), tokenizer)).collect()
     assert len(rows) == 12 and all(r["ids"] == b"" == r["back"] for r in rows if r["doc_id"] < 3)
+    whole = bpe.encode_documents(docs.select("doc_id", "source", "text"), tokenizer)
+    assert sorted((r["doc_id"], r["ids"]) for r in whole.collect()) == sorted((r["doc_id"], r["ids"]) for r in rows)
     assert nothing.select(bpe.round_trip(spark, F.col("text"), tokenizer)).count() == 0
 
 
