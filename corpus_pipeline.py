@@ -49,8 +49,8 @@ def repeat_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, as little-endian unsigned 32-bit numbers."""
-    ids = bpe.encode(spark, F.col("text"), bpe.definition(tokenizer_path()))
-    return docs.select("doc_id", "lang", "source", ids.alias("ids")).withColumn("n_tokens", F.floor(F.octet_length("ids") / 4))
+    encoded = bpe.encode_documents(docs.select("doc_id", "lang", "source", "text"), bpe.definition(tokenizer_path()))
+    return encoded.withColumn("n_tokens", F.floor(F.octet_length("ids") / 4))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
