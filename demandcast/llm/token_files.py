@@ -11,9 +11,10 @@ A null text has no ids but the end id. Every row is stored, repeated ones too.
 
 from __future__ import annotations
 
-import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pandas as pd
@@ -26,9 +27,8 @@ from demandcast.llm.work import saved
 
 BLOCK_IDS = 1 << 21
 #: Runs of characters between white space whose ids a task keeps.
-KEPT_WORDS = 1_500_000
-#: A control character that gives one id, which no text without it gives.
-MARK = "\x7f"
+KEPT_WORDS = 1_000_000
+_MARKS = punctuation.encode()
 _BLOCK = "part int, block int, before bigint, n_ids bigint, keys binary, sizes binary, ranked binary, control binary, data binary"
 #: The four lengths, less one, that each control byte stands for.
 _LENGTHS = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3).astype(np.int64) + 1
@@ -61,43 +61,50 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return numbers
 
 
-class _Words:
-    """Encodes texts with the tokenizers library, each run of characters between white space once."""
+class _Words(dict):
+    """Ids of runs of characters between white space, made with the tokenizers library when first looked up.
+
+    New runs go through the library's normalizer, pre-tokenizer and model in
+    turn, which takes less time than the whole tokenizer does for each.
+    """
 
     def __init__(self, definition: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        x, mark, both = self._ids(["x", MARK, f"x {MARK}\nx"])
-        if len(mark) != 1 or both != x + mark + x:
+        self.normalizer, self.splitter, self.model = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer, self.tokenizer.model
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(map(re.escape, added)).encode() or rb"(?!)", re.I)
+        self.bytes = [i.to_bytes(4, "little") for i in range(max(self.tokenizer.get_vocab().values()) + 1)]
+        if self._pieces("x y\nx") != ["x", "y", "x"]:
             raise ValueError("the tokenizer must split texts at white space")
-        self.mark = mark[0]
-        self.known: dict[bytes, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode words together, with a mark between them that shows where each one's ids end."""
-        marked = [w for w in words if MARK.encode() in w]
-        self.known |= {w: np.array(i, "<u4").tobytes() for w, i in zip(marked, self._ids([w.decode() for w in marked]), strict=True)}
-        plain = [w for w in words if MARK.encode() not in w] if marked else words
-        for start in range(0, len(plain), 1000):
-            part = plain[start : start + 1000]
-            ids = np.array(self._ids([f" {MARK} ".join([*(w.decode() for w in part), ""])])[0], "<u4")
-            ends, ids = (4 * np.flatnonzero(ids == self.mark)).tolist(), ids.tobytes()
-            self.known |= {w: ids[a:b] for w, a, b in zip(part, [0, *(e + 4 for e in ends[:-1])], ends, strict=True)}
-
-    def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
-        for start in range(0, len(texts), 256):
-            split = [(t or b"").split() for t in texts[start : start + 256]]
-            words = set().union(*split)
-            if len(self.known) + len(words) > KEPT_WORDS:
-                self.known.clear()
-            self._learn(list(words.difference(self.known)))
-            for words in split:
-                yield b"".join(map(self.known.__getitem__, words))
+        #: Whether ASCII letters become small and are parted from marks after them, as the short way takes for granted.
+        self.plain = self._pieces(ascii_letters) == [ascii_letters.lower()] and all(
+            self._pieces(f"X{mark}") == ["x", *self._pieces(mark)] for mark in punctuation
+        )
+
+    def _pieces(self, text: str) -> list[str]:
+        text = self.normalizer.normalize_str(text) if self.normalizer else text
+        return [piece for piece, _ in self.splitter.pre_tokenize_str(text)]
+
+    def __missing__(self, word: bytes) -> bytes:
+        letters = word.rstrip(_MARKS)
+        if self.added.search(word):
+            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        elif self.plain and letters.isalpha():  # of bytes, only ASCII letters are
+            ids = b"".join([self.bytes[t.id] for t in self.model.tokenize(letters.lower().decode())])
+            if len(letters) < len(word):
+                ids += self[word[len(letters) :]]
+        else:
+            ids = b"".join([self.bytes[t.id] for piece in self._pieces(word.decode()) for t in self.model.tokenize(piece)])
+        self[word] = ids
+        return ids
+
+    def encode(self, text: bytes | None) -> bytes:
+        """Ids of a UTF-8 text, as little-endian unsigned 32-bit numbers."""
+        if len(self) > KEPT_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, (text or b"").split()))
 
 
 @lru_cache(2)
@@ -132,7 +139,7 @@ def write(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: str = "d
         words, part = _words(shared.value), TaskContext.get().partitionId()
         keys, texts, held, before, number = [], [], 0, 0, 0
         for rows in batches:
-            for k, ids in zip(rows["key"], words.encode(list(rows["text"])), strict=True):
+            for k, ids in zip(rows["key"], map(words.encode, rows["text"]), strict=True):
                 keys.append(k)
                 texts.append(ids + end)
                 held += len(texts[-1]) // 4
