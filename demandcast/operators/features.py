@@ -102,13 +102,20 @@ def apply_scaler(rows: DataFrame, scaler: DataFrame, keys: Sequence[str] = ("sta
 
 def scaled_rows(series: DataFrame, scaler: DataFrame, keys: Sequence[str] = ("station_id",)) -> DataFrame:
     """Cleaned rows with scaled measures and lags plus the above-mean wind flag."""
-    lags = diagnostics.lag_and_difference(series, keys).select(*keys, "pos", "gs_user_lag", "reg_user_lag")
-    rows = series.select(*keys, "pos", *SCALED_COLUMNS).join(lags, [*keys, "pos"])
+    order = Window.partitionBy(*keys).orderBy("pos")
+    lags = [F.lag(count, diagnostics.SEASON).over(order).alias(name) for name, count in LAG_SCALE_SOURCE.items()]
+    rows = series.select(*keys, "pos", *SCALED_COLUMNS, *lags)
     out = apply_scaler(rows, scaler, keys)
     wind = F.when(F.col("windspeed").isNotNull(), F.when(F.col("windspeed") > 0, 1).otherwise(0))
     return out.withColumn("wind", wind.cast("int"))
 
 
+def categories(series: DataFrame) -> DataFrame:
+    """The calendar and weather categories of each row."""
+    day, month = C.weekday("date_time").alias("day"), F.month("date_time").alias("month")
+    return series.select("hr", day, month, "weather", C.daypart("hr").alias("daypart"))
+
+
 def one_hot_vocabulary(train_calendar: DataFrame, features: Sequence[str] = ONE_HOT_FEATURES) -> DataFrame:
     """Sorted distinct levels of each feature with the lowest dropped, and dummy names.
 
@@ -193,8 +200,7 @@ def fit_state(split_rows: DataFrame, train_clean: DataFrame) -> FittedState:
     train_raw = split_rows.where(F.col("split") == "train").drop("split")
     scaler = fit_scaler(clean.valid_rows_only(train_raw))
     prof = profile.standardize_profile(profile.seasonal_profile(clean.dedupe_raw_rows(train_raw)))
-    cal = calendar_features(train_clean).join(train_clean.select("station_id", "pos", "weather"), ["station_id", "pos"])
-    levels = vocabulary_levels(one_hot_vocabulary(cal))
+    levels = vocabulary_levels(one_hot_vocabulary(categories(train_clean)))
     return FittedState(scaler, prof, levels)
 
 

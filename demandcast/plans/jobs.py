@@ -220,6 +220,11 @@ def adf_test(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.adf_test(_clean(spark, folder))
 
 
+def stationarity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether hourly and daily demand are stationary, before and after differencing."""
+    return diagnostics.stationarity_report(_clean(spark, folder))
+
+
 # Splits, fitted state and features -------------------------------------------
 
 def chronological_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,9 +245,7 @@ def apply_scaler(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_hot_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
-    tc = train_clean(spark, folder)
-    cal = features.calendar_features(tc).join(tc.select("station_id", "pos", "weather"), ["station_id", "pos"])
-    return features.one_hot_vocabulary(cal)
+    return features.one_hot_vocabulary(features.categories(train_clean(spark, folder)))
 
 
 def _train_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,13 +258,10 @@ def attach_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def interaction_features(spark: SparkSession, folder: str) -> DataFrame:
-    series = _clean(spark, folder)
-    cal = features.calendar_features(series).select("station_id", "pos", "daypart", "weekend")
-    scaled = features.scaled_rows(series, fit_scaler(spark, folder)).select(
-        "station_id", "pos", "relative_humidity", "temperature"
-    )
-    rows = cal.join(scaled, ["station_id", "pos"])
-    return features.interactions(rows).select("station_id", "pos", *features.interaction_columns())
+    rows = _clean(spark, folder).withColumns({"daypart": C.daypart("hr"), "weekend": C.weekend_flag(C.weekday("date_time"))})
+    measures = {c: c for c in ("relative_humidity", "temperature")}
+    scaled = features.apply_scaler(rows.select("station_id", "pos", "daypart", "weekend", *measures), fit_scaler(spark, folder), mapping=measures)
+    return features.interactions(scaled).select("station_id", "pos", *features.interaction_columns())
 
 
 # Seasonal-naive baselines ------------------------------------------------------
@@ -291,10 +291,13 @@ def log_registered_slot_stats(spark: SparkSession, folder: str) -> DataFrame:
 def model_tables(spark: SparkSession, folder: str):
     """Feature tables of both splits, the fitted state and the feature names.
 
-    Both splits are repaired in one pass keyed by ``(split, station_id)``.
+    Both splits are repaired in one pass keyed by ``(split, station_id)``, and
+    written once for the vocabulary and the features.
     """
     split_rows = splits.split_feed(_feed(spark, folder))
-    both = clean.clean_series(split_rows, keys=("split", "station_id"))
+    path = f"{work_dir(spark)}/repaired/{uuid4().hex}"
+    clean.clean_series(split_rows, keys=("split", "station_id")).write.parquet(path)
+    both = spark.read.parquet(path)
     train = both.where(F.col("split") == splits.TRAIN).drop("split")
     state = features.fit_state(split_rows, train)
     table = features.build_features(both, state, keys=("split", "station_id"))

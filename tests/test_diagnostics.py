@@ -72,3 +72,24 @@ def test_window_diagnostics_match_duckdb(spark, small, odd, name):
 
     for folder in (small, odd):
         assert_matches(getattr(jobs, name)(spark, folder), folder, getattr(diagnostics, f"{name.upper()}_SQL"))
+
+
+def test_stationarity_report_covers_both_frequencies(spark, small):
+    got = jobs.stationarity_report(spark, small).toPandas()
+    tests = got.groupby("station_id").size()
+    assert (tests == 8).all() and not got.duplicated(["station_id", "frequency", "user", "differenced"]).any()
+    hourly = got.query("frequency == 'hourly' and user == 'registered_users' and not differenced").set_index("station_id").sort_index()
+    alone = jobs.adf_test(spark, small).toPandas().set_index("station_id").sort_index()
+    assert hourly["statistic"].to_numpy() == pytest.approx(alone["statistic"].to_numpy(), nan_ok=True)
+    daily = jobs.daily_totals(spark, small).toPandas().sort_values("date")
+    sid = daily["station_id"].value_counts().index[0]
+    y = daily[daily["station_id"] == sid]["lg_guest"].diff().dropna().to_numpy()
+    row = got.query("station_id == @sid and frequency == 'daily' and user == 'guest_users' and differenced").iloc[0]
+    assert row["statistic"] == pytest.approx(diagnostics.adf_statistics(y)[0])
+    assert row["stationary"] == (row["p_value"] < 0.05)
+
+
+def test_short_series_have_no_stationarity_result(spark):
+    series = series_of(spark, [1, 2, 3]).withColumn("date", F.to_date("date_time"))
+    rows = diagnostics.stationarity_report(series).collect()
+    assert len(rows) == 8 and all(r["statistic"] is None and r["stationary"] is None for r in rows)
