@@ -350,6 +350,19 @@ def holdout_forecast(spark: SparkSession, folder: str, families: tuple[str, ...]
     return run.read("evaluate", "holdout_forecast")
 
 
+def forecast_accuracy_vs_naive(spark: SparkSession, folder: str, families: tuple[str, ...] | None = None) -> DataFrame:
+    run = forecast_run(spark, folder, families)
+    run.evaluate()
+    winners = {r["user"]: r["model"] for r in run.read("evaluate", "winner_families").collect()}
+    return evaluate.accuracy_vs_naive(run.read("evaluate", "holdout_forecast"), run.series(splits.TEST), winners)
+
+
+def forecast_error_report(spark: SparkSession, folder: str, families: tuple[str, ...] | None = None) -> DataFrame:
+    run = forecast_run(spark, folder, families)
+    run.evaluate()
+    return evaluate.error_report(run.read("evaluate", "holdout_forecast"), run.series(splits.TEST))
+
+
 def forecast_end_to_end(spark: SparkSession, folder: str, families: tuple[str, ...] | None = None) -> DataFrame:
     return forecast_run(spark, folder, families).run()
 
@@ -416,6 +429,16 @@ def lasso_saved_model_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return score_with_saved_models(spark, folder, ("lasso",))
 
 
+def lasso_accuracy_vs_naive(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station, the linear models' holdout error relative to yesterday's counts."""
+    return forecast_accuracy_vs_naive(spark, folder, ("lasso",))
+
+
+def lasso_error_report(spark: SparkSession, folder: str) -> DataFrame:
+    """When and in which weather the linear models' holdout forecast fails."""
+    return forecast_error_report(spark, folder, ("lasso",))
+
+
 def lasso_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """From the raw feed to the scored holdout forecast of total demand, with linear models."""
     return forecast_end_to_end(spark, folder, ("lasso",))

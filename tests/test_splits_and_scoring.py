@@ -92,3 +92,22 @@ def test_split_calendar_naive_match_duckdb(spark, small, odd, name, module):
 
     for folder in (small, odd):
         assert_matches(getattr(jobs, name)(spark, folder), folder, getattr(module, f"{name.upper()}_SQL"))
+
+
+def test_forecast_errors_against_the_naive_forecast_and_by_group(spark):
+    # Made-up counts: guests repeat every 24 rows, registered users grow by 2 a day.
+    rows = [(1, p, p % 24, 10 + 2 * (p // 24), "clear" if p < 36 else "rain") for p in range(48)]
+    series = spark.createDataFrame(rows, "station_id long, pos long, guest_users long, registered_users long, weather string")
+    series = series.withColumn("date_time", F.timestamp_add("HOUR", F.col("pos"), F.lit("2025-01-06").cast("timestamp_ntz")))
+    off = F.when(F.col("pos") % 2 == 0, 1).otherwise(-1)
+    forecast = series.where("pos >= 24").drop("weather").withColumns({
+        "target": F.col("guest_users") + F.col("registered_users"),
+        "pred_gs_user": F.col("guest_users") + off, "pred_reg_user": F.col("registered_users") - off})
+    scores = evaluate.accuracy_vs_naive(forecast, series, {"guest_users": "lasso", "registered_users": "forest"})
+    got = {r["user"]: tuple(r)[2:] for r in scores.collect()}
+    assert got == {"guest_users": ("lasso", 24, 1.0, 0.0, None), "registered_users": ("forest", 24, 1.0, 2.0, 0.5)}
+    report = {(r["grouping"], r["value"]): r for r in evaluate.error_report(forecast, series).collect()}
+    whole = report["all", "all"]
+    assert (whole["n"], whole["guest_bias"], whole["guest_rmse"], whole["target_rmse"]) == (24, 0.0, 1.0, 0.0)
+    assert abs(whole["error_corr"] + 1) < 1e-9
+    assert report["weather", "rain"]["n"] == report["weather", "clear"]["n"] == 12 and report["day", "1"]["n"] == 24
