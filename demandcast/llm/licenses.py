@@ -4,8 +4,8 @@ The whole text, its paragraphs and its lines are passages. A passage and a
 licence template are both normalised to lower-case words, and compared by the
 Dice coefficient of their sets of word pairs: twice the shared pairs over the
 sum of both sizes. Texts whose lengths differ too much can't be alike enough.
-So each template is listed under the numbers of words that it can match, and a
-passage only meets the templates that are listed under its own number.
+So each template is listed under the numbers of distinct word pairs that it can
+match, and a passage only meets the templates listed under its own number.
 
 Null and empty texts have no matches. Ties between templates of one passage
 keep them all, and repeated rows are matched alike.
@@ -92,21 +92,16 @@ def _pairs(words: Column) -> Column:
     return F.array_distinct(F.zip_with(F.slice(listed, 1, F.size(following)), following, lambda a, b: F.xxhash64(a, b)))
 
 
-def _spaces(words: Column) -> Column:
-    """Pairs of neighbouring words, repeats included: one for each space."""
-    return F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit("")))
-
-
 def scan(docs: DataFrame, key: str = "doc_id", templates: Mapping[str, tuple[str, ...]] = TEMPLATES, least: float = 0.8) -> DataFrame:
     """``key``, ``license``, ``dice`` and ``passage`` (normalised) of the best passage for each licence found in a document."""
     texts = [F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, texts in templates.items() for text in texts]
     known = docs.sparkSession.range(1).select(F.explode(F.array(*texts)).alias("template"))
     words = F.trim(F.replace(_normalised(F.col("template.text")), F.lit("\n"), F.lit(" ")))
     known = known.select("template.license", F.regexp_replace(words, " +", " ").alias("words"))
-    known = known.select("license", _pairs(F.col("words")).alias("known"), _spaces(F.col("words")).alias("length"))
+    known = known.select("license", _pairs(F.col("words")).alias("known"))
     # Dice is at most 2 * smaller / (smaller + larger).
     ratio = least / (2 - least)
-    smallest, largest = F.ceil(F.size("known") * ratio - 1e-9).cast("int"), F.floor(F.col("length") / ratio + 1e-9).cast("int")
+    smallest, largest = F.ceil(F.size("known") * ratio - 1e-9).cast("int"), F.floor(F.size("known") / ratio + 1e-9).cast("int")
     listed = known.select(F.struct("license", "known").alias("template"), F.explode(F.sequence(smallest, largest)).alias("length"))
     listed = listed.groupBy("length").agg(F.collect_list("template").alias("templates"))
 
@@ -122,9 +117,9 @@ def scan(docs: DataFrame, key: str = "doc_id", templates: Mapping[str, tuple[str
         .select(key, _normalised(text).alias("text"))
         .select(key, F.explode(passages).alias("passage"))
         .select(key, F.trim(one_line).alias("passage"))
-        .withColumn("length", _spaces(F.col("passage")))
-        .join(F.broadcast(listed), "length")
         .withColumn("pairs", _pairs(F.col("passage")))
+        .withColumn("length", F.size("pairs"))
+        .join(F.broadcast(listed), "length")
         .select(key, "passage", "pairs", F.explode("templates").alias("template"))
         .select(key, "passage", "pairs", "template.*")
         .withColumn("dice", 2 * F.size(F.array_intersect("pairs", "known")) / (F.size("pairs") + F.size("known")))

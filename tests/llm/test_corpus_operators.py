@@ -236,6 +236,12 @@ def test_licences_match_whole_texts_and_notices(spark, docs, nothing):
     assert licenses.scan(docs).count() == licenses.scan(nothing).count() == 0
 
 
+def test_a_notice_repeated_in_a_line_is_found(spark):
+    table = spark.createDataFrame([(1, "Licensed under the MIT License. " * 2)], "doc_id int, text string")
+    found = licenses.scan(table).collect()
+    assert [(r["license"], round(r["dice"], 2)) for r in found] == [("MIT", 0.89)]
+
+
 def test_derived_records_refer_to_their_response(spark):
     page = "<title>A &amp; b</title><script>x='</p>'</script><p>One<br>two <b>th</b>ree<a href='/x?a=1&amp;b'>l</a>"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-Long: a\r\n b\r\n\r\n{page}"
