@@ -1,11 +1,18 @@
 """Licence notices and texts found in documents.
 
-The whole text, its paragraphs and its lines are passages. A passage and a
+A passage is a run of neighbouring lines that aren't blank. A passage and a
 licence template are both normalised to lower-case words, and compared by the
 Dice coefficient of their sets of word pairs: twice the shared pairs over the
-sum of both sizes. Texts whose lengths differ too much can't be alike enough.
-So each template is listed under the numbers of distinct word pairs that it can
-match, and a passage only meets the templates listed under its own number.
+sum of both sizes. All runs count, so line ends and blank lines don't matter.
+
+Three rules leave out only what can't be the best passage:
+
+- A match shares a certain part of the template's pairs. Some words stand in so
+  many pairs of a template that every match has one of them; documents without
+  any are dropped first, then those that share too few pairs.
+- Runs start with a line that has a pair of the template, but not just after a
+  line that has no other pairs, as that line never lowers the coefficient.
+- From a start, lines are added until the run has too many distinct pairs.
 
 Null and empty texts have no matches. Ties between templates of one passage
 keep them all, and repeated rows are matched alike.
@@ -13,8 +20,8 @@ keep them all, and repeated rows are matched alike.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,45 +92,103 @@ def _normalised(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
 
 
+def _words(lines: Column) -> Column:
+    return F.split(F.array_join(lines, " "), " ")
+
+
+def _lines(text: Column) -> Column:
+    return F.filter(F.transform(F.split(_normalised(text), "\n"), lambda line: F.trim(line)), lambda line: line != "")
+
+
+def _but_last(items: Column) -> Column:
+    return F.slice(items, 1, F.greatest(F.size(items) - 1, F.lit(0)))
+
+
+def _but_first(items: Column) -> Column:
+    return F.slice(items, 2, F.greatest(F.size(items) - 1, F.lit(0)))
+
+
 def _pairs(words: Column) -> Column:
-    """Hashes of the distinct pairs of neighbouring words."""
-    listed = F.split(words, " ")
-    following = F.slice(listed, 2, F.greatest(F.size(listed) - 1, F.lit(0)))
-    return F.array_distinct(F.zip_with(F.slice(listed, 1, F.size(following)), following, lambda a, b: F.xxhash64(a, b)))
+    """Hashes of the pairs of neighbouring words."""
+    return F.zip_with(_but_last(words), _but_first(words), lambda a, b: F.xxhash64(a, b))
+
+
+def _signs(texts: Iterable[str], part: float) -> list[str]:
+    """Words of which every passage has one that shares at least ``part`` of the word pairs of a text.
+
+    Long words come first, since they are rare elsewhere.
+    """
+    signs: set[str] = set()
+    for text in texts:
+        words = re.sub(r"[\W_]+", " ", text.lower()).split()
+        pairs = set(zip(words, words[1:], strict=False))
+        left = {p for p in pairs if signs.isdisjoint(p)}
+        for word in sorted(set(words) - signs, key=lambda w: (-len(w), w)):
+            if len(left) < part * len(pairs) - 1e-9:
+                break
+            signs.add(word)
+            left = {p for p in left if word not in p}
+    return sorted(signs)
+
+
+#: Adds a pair to a run; where the pair reaches a new line, the run up to there is compared first.
+_ADD = """(run, pair) -> named_struct(
+    'n', run.n + 1, 'shared', run.shared + int(pair.shared), 'line', pair.ends,
+    'best', if(pair.ends > run.line, greatest(run.best, named_struct('dice', 2D * run.shared / (run.n + size(known)), 'line', -run.line)), run.best))"""
+_BEST_RUN = f"""aggregate(pairs, named_struct('n', 0, 'shared', 0, 'line', first, 'best', named_struct('dice', 0D, 'line', -first)), {_ADD},
+    run -> greatest(run.best, named_struct('dice', 2D * run.shared / (run.n + size(known)), 'line', -run.line)))"""
+
+
+def _placed(docs: DataFrame) -> DataFrame:
+    """Adds ``placed``: for each word pair the lines where it starts and ends, and where the same pair started last before."""
+    owners = F.flatten(F.transform("lines", lambda line, i: F.array_repeat(i, F.size(F.split(line, " ")))))
+    ordered = F.array_sort(F.transform("pairs", lambda pair, i: F.struct(pair.alias("pair"), i.alias("place"))))
+
+    def with_last(x: Column, i: Column) -> Column:
+        last = F.get("ordered", i - 1)
+        return F.struct(x["place"].alias("place"), F.when(last["pair"] == x["pair"], F.get("owners", last["place"])).alias("last"))
+
+    def place(x: Column, i: Column) -> Column:
+        starts, ends = F.get("owners", i), F.get("owners", i + 1)
+        shared = F.array_contains("known", F.get("pairs", i))
+        return F.struct(starts.alias("starts"), ends.alias("ends"), F.coalesce(x["last"], F.lit(-1)).alias("last"), shared.alias("shared"))
+
+    docs = docs.withColumns({"owners": owners, "ordered": ordered})
+    docs = docs.withColumn("ordered", F.array_sort(F.transform("ordered", with_last)))
+    return docs.withColumn("placed", F.transform("ordered", place)).drop("owners", "ordered", "pairs")
+
+
+def _runs(docs: DataFrame, ratio: float) -> DataFrame:
+    """The best run of lines from each line that can start one, as ``first``, ``last`` and ``dice``."""
+
+    def lines_with(shared: bool) -> Column:
+        return F.array_distinct(F.transform(F.filter("placed", lambda x: x["shared"] == shared), lambda x: x["starts"]))
+
+    only_shared = F.array_except(lines_with(True), lines_with(False))
+    starts = F.array_except(lines_with(True), F.transform(only_shared, lambda i: i + 1))
+    new = F.filter("placed", lambda x: (x["starts"] >= F.col("first")) & (x["last"] < F.col("first")))
+    most = F.floor(F.size("known") / ratio + 1e-9).cast("int")
+    runs = docs.select("*", F.explode(starts).alias("first")).withColumn("pairs", F.slice(new, 1, most + 1))
+    return runs.withColumn("best", F.expr(_BEST_RUN)).select("*", (-F.col("best.line")).alias("last"), "best.dice").drop("placed", "pairs", "best")
 
 
 def scan(docs: DataFrame, key: str = "doc_id", templates: Mapping[str, tuple[str, ...]] = TEMPLATES, least: float = 0.8) -> DataFrame:
     """``key``, ``license``, ``dice`` and ``passage`` (normalised) of the best passage for each licence found in a document."""
+    # Dice is at most 2 * shared / (shared + size of the template).
+    ratio = least / (2 - least)
     texts = [F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, texts in templates.items() for text in texts]
     known = docs.sparkSession.range(1).select(F.explode(F.array(*texts)).alias("template"))
-    words = F.trim(F.replace(_normalised(F.col("template.text")), F.lit("\n"), F.lit(" ")))
-    known = known.select("template.license", F.regexp_replace(words, " +", " ").alias("words"))
-    known = known.select("license", _pairs(F.col("words")).alias("known"))
-    # Dice is at most 2 * smaller / (smaller + larger).
-    ratio = least / (2 - least)
-    smallest, largest = F.ceil(F.size("known") * ratio - 1e-9).cast("int"), F.floor(F.size("known") / ratio + 1e-9).cast("int")
-    listed = known.select(F.struct("license", "known").alias("template"), F.explode(F.sequence(smallest, largest)).alias("length"))
-    listed = listed.groupBy("length").agg(F.collect_list("template").alias("templates"))
-
-    text, none = F.col("text"), F.array().cast("array<string>")
-    passages = F.concat(
-        F.split(text, "\n"),
-        F.when(F.contains(text, F.lit("\n")), F.array(text)).otherwise(none),
-        F.when(text.rlike(r"\n ?\n"), F.split(text, r"\n(?: ?\n)+")).otherwise(none),
-    )
-    one_line = F.when(F.contains("passage", F.lit("\n")), F.regexp_replace("passage", r"\s+", " ")).otherwise(F.col("passage"))
+    known = known.select("template.license", F.array_distinct(_pairs(_words(_lines(F.col("template.text"))))).alias("known")).where(F.size("known") > 0)
+
+    signs = F.split(F.lit(" ".join(_signs((t for texts in templates.values() for t in texts), ratio))), " ")
+    text = F.col("text")
     found = (
-        docs.where(text.isNotNull())
-        .select(key, _normalised(text).alias("text"))
-        .select(key, F.explode(passages).alias("passage"))
-        .select(key, F.trim(one_line).alias("passage"))
-        .withColumn("pairs", _pairs(F.col("passage")))
-        .withColumn("length", F.size("pairs"))
-        .join(F.broadcast(listed), "length")
-        .select(key, "passage", "pairs", F.explode("templates").alias("template"))
-        .select(key, "passage", "pairs", "template.*")
-        .withColumn("dice", 2 * F.size(F.array_intersect("pairs", "known")) / (F.size("pairs") + F.size("known")))
-        .where(F.col("dice") >= least)
+        docs.where(F.arrays_overlap(F.split(F.translate(_normalised(text), "\n", " "), " "), signs))
+        .select(key, _lines(text).alias("lines"))
+        .withColumn("pairs", _pairs(_words(F.col("lines"))))
+        .join(F.broadcast(known), F.size(F.array_intersect("pairs", "known")) >= F.size("known") * ratio - 1e-9)
     )
-    best = F.max(F.struct("dice", "passage"))
+    found = _runs(_placed(found), ratio).where(F.col("dice") >= least)
+    passage = F.array_join(F.slice("lines", F.col("first") + 1, F.col("last") - F.col("first") + 1), " ")
+    best = F.max(F.struct("dice", passage.alias("passage")))
     return found.groupBy(key, "license").agg(best.alias("best")).select(key, "license", "best.dice", "best.passage")

@@ -236,6 +236,36 @@ def test_licences_match_whole_texts_and_notices(spark, docs, nothing):
     assert licenses.scan(docs).count() == licenses.scan(nothing).count() == 0
 
 
+def test_licences_in_their_usual_layout_inside_documents(spark):
+    mit = licenses.TEMPLATES["MIT"][0].replace("conditions: The", "conditions:\n\nThe").replace("Software.\nTHE", "Software.\n\nTHE")
+    gpl = licenses.TEMPLATES["GPL-3.0"][0].replace("This program is distributed", "\n\nThis program is distributed").replace("You should", "\n\nYou should")
+    assert mit.count("\n\n") == gpl.count("\n\n") == 2
+    texts = [f"{prose(i, 90)}\n\n{text}\n\n{prose(i + 5, 90)}\n{prose(i + 9, 30)}" for i, text in enumerate((mit, gpl))]
+    found = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert {(r["doc_id"], r["license"], r["dice"]) for r in found} == {(0, "MIT", 1.0), (1, "GPL-3.0", 1.0)}
+
+
+def test_licence_search_finds_the_best_of_all_runs_of_lines(spark):
+    def pairs(lines):
+        words = " ".join(lines).split()
+        return set(zip(words, words[1:], strict=False))
+
+    rng, template = random.Random(4), "a b c d e f g a b h i j"
+    known, texts = pairs([template]), []
+    for _ in range(300):
+        words = [w if rng.random() < 0.95 else rng.choice("abxyz") for w in (template + " " + template[: rng.randint(0, 20)]).split()]
+        texts.append("".join(w + rng.choice(" \n  ") for w in rng.choices("xyzab", k=4) + words + rng.choices("xyzab", k=4)))
+    wanted = {}
+    for i, text in enumerate(texts):
+        lines = [x for x in text.split("\n") if x.strip()]
+        runs = [pairs(lines[a:b]) for a in range(len(lines)) for b in range(a + 1, len(lines) + 1)]
+        best = max(2 * len(r & known) / (len(r) + len(known)) for r in runs)
+        wanted |= {i: pytest.approx(best)} if best >= 0.8 else {}
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r["doc_id"]: r["dice"] for r in licenses.scan(table, templates={"T": (template,)}).collect()}
+    assert 50 < len(wanted) < 300 and found == wanted
+
+
 def test_a_notice_repeated_in_a_line_is_found(spark):
     table = spark.createDataFrame([(1, "Licensed under the MIT License. " * 2)], "doc_id int, text string")
     found = licenses.scan(table).collect()
