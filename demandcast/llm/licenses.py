@@ -14,14 +14,16 @@ Three rules leave out only what can't be the best passage:
   line that has no other pairs, as that line never lowers the coefficient.
 - From a start, lines are added until the run has too many distinct pairs.
 
-Null and empty texts have no matches. Ties between templates of one passage
-keep them all, and repeated rows are matched alike.
+Sister licences have much text in common, so a passage only counts for the
+licence that it is closest to. Null and empty texts have no matches. Ties between
+templates of one passage keep them all, and repeated rows are matched alike.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +34,34 @@ WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEM
 COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
 OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 
-#: Texts and usual notices of common licences, by SPDX identifier.
-TEMPLATES: Mapping[str, tuple[str, ...]] = {
+_BSD = """
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and
+the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of
+conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+_BSD_NAMES = """
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission."""
+_BSD_NO_WARRANTY = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF
+USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF
+THE POSSIBILITY OF SUCH DAMAGE."""
+
+
+def _gnu_notice(name: str, version: str) -> str:
+    return f"""This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as
+    published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.
+    This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+    warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details. You should have
+    received a copy of the GNU {name} along with this program. If not, see https://www.gnu.org/licenses/."""
+
+
+#: Texts and notices with their own wording, by SPDX identifier.
+_WORDED: Mapping[str, tuple[str, ...]] = {
     "MIT": (
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
         documentation files (the "Software"), to deal in the Software without restriction, including without limitation
@@ -84,8 +112,73 @@ TEMPLATES: Mapping[str, tuple[str, ...]] = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
+    "BSD-2-Clause": (_BSD + _BSD_NO_WARRANTY,),
+    "BSD-3-Clause": (_BSD + _BSD_NAMES + _BSD_NO_WARRANTY,),
+    "GPL-2.0": (_gnu_notice("General Public License", "2"),),
+    "LGPL-2.1": (_gnu_notice("Lesser General Public License", "2.1"),),
+    "LGPL-3.0": (_gnu_notice("Lesser General Public License", "3"),),
+    "AGPL-3.0": (_gnu_notice("Affero General Public License", "3"),),
+    "MPL-2.0": (
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+        distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    ),
+    "CC0-1.0": (
+        """To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to
+        this software to the public domain worldwide. This software is distributed without any warranty.""",
+    ),
+    "LicenseRef-All-Rights-Reserved": (
+        "All rights reserved.",
+        "Alle Rechte vorbehalten.",
+        "Tous droits réservés.",
+        "Todos los derechos reservados.",
+        """No part of this publication may be reproduced, distributed, or transmitted in any form or by any means, including
+        photocopying, recording, or other electronic or mechanical methods, without the prior written permission of the
+        publisher.""",
+    ),
 }
 
+#: Names that notices give to a licence.
+_NAMES: Mapping[str, tuple[str, ...]] = {
+    "MIT": ("the MIT License",),
+    "ISC": ("the ISC License",),
+    "BSD-2-Clause": ("the BSD 2-Clause License", "the Simplified BSD License"),
+    "BSD-3-Clause": ("the BSD 3-Clause License", "the New BSD License"),
+    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache License 2.0"),
+    "GPL-2.0": ("the GNU General Public License, version 2", "the GNU General Public License v2.0", "the GNU GPL v2", "the GPLv2"),
+    "GPL-3.0": ("the GNU General Public License, version 3", "the GNU General Public License v3.0", "the GNU GPL v3", "the GPLv3"),
+    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1", "the GNU LGPL v2.1", "the LGPLv2.1"),
+    "LGPL-3.0": ("the GNU Lesser General Public License, version 3", "the GNU LGPL v3", "the LGPLv3"),
+    "AGPL-3.0": ("the GNU Affero General Public License, version 3", "the GNU AGPL v3", "the AGPLv3"),
+    "MPL-2.0": ("the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0", "the MPL 2.0"),
+    "Unlicense": ("the Unlicense",),
+    "CC0-1.0": ("CC0 1.0", "the Creative Commons CC0 1.0 Universal License"),
+} | {
+    f"CC-{short}-4.0": (f"CC {short} 4.0", f"a Creative Commons {name} 4.0 International License")
+    for short, name in {
+        "BY": "Attribution",
+        "BY-SA": "Attribution-ShareAlike",
+        "BY-ND": "Attribution-NoDerivatives",
+        "BY-NC": "Attribution-NonCommercial",
+        "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+        "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    }.items()
+}
+_NOTICES = ("Licensed under {}.", "Released under {}.", "Distributed under {}.", "This work is licensed under {}.", "This project is licensed under {}.")
+
+
+def _templates() -> dict[str, tuple[str, ...]]:
+    full = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in (files(__package__) / "license_texts").iterdir() if f.name.endswith(".txt")}
+    found = {}
+    for name in sorted({*_WORDED, *_NAMES, *full}):
+        notices = [n.format(x) for x in _NAMES.get(name, ()) for n in _NOTICES]
+        notices += [f"SPDX-License-Identifier: {name}"] if name in _NAMES else []
+        found[name] = tuple(dict.fromkeys([*_WORDED.get(name, ()), *notices, *([full[name]] if name in full else [])]))
+    return found
+
+
+#: Texts and usual notices of common licences, by SPDX identifier.
+TEMPLATES: Mapping[str, tuple[str, ...]] = _templates()
+
 
 def _normalised(text: Column) -> Column:
     """Lower-case words with single spaces between them; line ends stay."""
@@ -113,17 +206,20 @@ def _pairs(words: Column) -> Column:
     return F.zip_with(_but_last(words), _but_first(words), lambda a, b: F.xxhash64(a, b))
 
 
+_EVERYDAY = frozenset("a all any are as at be by for from if in is it may not of on or project that the this to under with work you".split())
+
+
 def _signs(texts: Iterable[str], part: float) -> list[str]:
     """Words of which every passage has one that shares at least ``part`` of the word pairs of a text.
 
-    Long words come first, since they are rare elsewhere.
+    Long words come first and everyday words last, to have few other texts with them.
     """
     signs: set[str] = set()
     for text in texts:
         words = re.sub(r"[\W_]+", " ", text.lower()).split()
         pairs = set(zip(words, words[1:], strict=False))
         left = {p for p in pairs if signs.isdisjoint(p)}
-        for word in sorted(set(words) - signs, key=lambda w: (-len(w), w)):
+        for word in sorted(set(words) - signs, key=lambda w: (w in _EVERYDAY, -len(w), w)):
             if len(left) < part * len(pairs) - 1e-9:
                 break
             signs.add(word)
@@ -172,6 +268,21 @@ def _runs(docs: DataFrame, ratio: float) -> DataFrame:
     return runs.withColumn("best", F.expr(_BEST_RUN)).select("*", (-F.col("best.line")).alias("last"), "best.dice").drop("placed", "pairs", "best")
 
 
+def _closest(found: DataFrame, key: str) -> DataFrame:
+    """Leaves out matches of which most lines belong to a closer match of another licence, such as a sister version."""
+    match = F.struct("license", "first", "last", "dice")
+    listed = found.groupBy(key, "lines").agg(F.collect_set(match).alias("matches"))
+
+    def is_closest(m: Column) -> Column:
+        def closer(o: Column) -> Column:
+            common = F.least(m["last"], o["last"]) - F.greatest(m["first"], o["first"]) + 1
+            return (o["license"] != m["license"]) & (o["dice"] > m["dice"]) & (2 * common > m["last"] - m["first"] + 1)
+
+        return ~F.exists("matches", closer)
+
+    return listed.select(key, "lines", F.explode(F.filter("matches", is_closest)).alias("match")).select(key, "lines", "match.*")
+
+
 def scan(docs: DataFrame, key: str = "doc_id", templates: Mapping[str, tuple[str, ...]] = TEMPLATES, least: float = 0.8) -> DataFrame:
     """``key``, ``license``, ``dice`` and ``passage`` (normalised) of the best passage for each licence found in a document."""
     # Dice is at most 2 * shared / (shared + size of the template).
@@ -189,6 +300,7 @@ def scan(docs: DataFrame, key: str = "doc_id", templates: Mapping[str, tuple[str
         .join(F.broadcast(known), F.size(F.array_intersect("pairs", "known")) >= F.size("known") * ratio - 1e-9)
     )
     found = _runs(_placed(found), ratio).where(F.col("dice") >= least)
+    found = _closest(found, key)
     passage = F.array_join(F.slice("lines", F.col("first") + 1, F.col("last") - F.col("first") + 1), " ")
     best = F.max(F.struct("dice", passage.alias("passage")))
     return found.groupBy(key, "license").agg(best.alias("best")).select(key, "license", "best.dice", "best.passage")

@@ -266,6 +266,13 @@ def test_licence_search_finds_the_best_of_all_runs_of_lines(spark):
     assert 50 < len(wanted) < 300 and found == wanted
 
 
+def test_every_template_is_found_as_its_own_licence(spark):
+    rows = [(f"{name} {i}", f"{prose(i, 30)}\n\n{text}\n\n{prose(i + 1, 30)}") for name, texts in licenses.TEMPLATES.items() for i, text in enumerate(texts)]
+    found = {(r["doc_id"], r["license"]) for r in licenses.scan(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert found == {(i, i.split()[0]) for i, _ in rows}
+    assert {"BSD-3-Clause", "GPL-2.0", "LGPL-2.1", "AGPL-3.0", "MPL-2.0", "CC0-1.0", "Unlicense", "LicenseRef-All-Rights-Reserved"} <= set(licenses.TEMPLATES)
+
+
 def test_a_notice_repeated_in_a_line_is_found(spark):
     table = spark.createDataFrame([(1, "Licensed under the MIT License. " * 2)], "doc_id int, text string")
     found = licenses.scan(table).collect()
