@@ -18,11 +18,22 @@ from demandcast.llm import (
     quality_rules,
     simhash,
     token_files,
+    url_rules,
 )
 from demandcast.llm.work import saved
 from demandcast.session import work_dir
 
 
+#: Verdicts on the hosts and paths that are known.
+LISTED_URLS = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
@@ -133,3 +144,9 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = N
 def license_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Licences whose text or notice stands in a document."""
     return licenses.scan(documents(spark, folder))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep each page by its URL: by the listed rule that fits it, or by rules mined from such pages."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
+    return url_rules.filter_urls(pages, LISTED_URLS).select("page_id", "host", "path", "rule", "verdict")
