@@ -2,19 +2,23 @@
 
 State (scaler, seasonal profile, vocabulary) is fitted on the training split
 only and applied to both splits.  Scaler and profile are per series and are
-joined on the series keys; the vocabulary is one small list shared by all
-series, so it is the only fitted state read on the driver.
+joined on the series keys.  A category is one column with the number of its
+level, marked as nominal: linear models expand it into sparse dummies, and
+trees split on it as it is.  So the table is as wide for free-text weather
+notes as for three kinds of weather, and the notes never reach the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions import columns as C
 from demandcast.operators import clean, diagnostics, profile
+from demandcast.session import stored
 
 SCALED_COLUMNS = ("temperature", "feels_like_temperature", "relative_humidity", "windspeed", "psi")
 SCALER_COLUMNS = (*SCALED_COLUMNS, "guest_users", "registered_users")
@@ -130,37 +134,49 @@ def one_hot_vocabulary(train_calendar: DataFrame, features: Sequence[str] = ONE_
         )
         for f in features
     ])
-    allv = train_calendar.select(F.inline(pairs)).where(F.col("level").isNotNull()).distinct()
-    w = Window.partitionBy("feature").orderBy(F.col("_num").asc_nulls_last(), F.col("level"))
-    ranked = allv.withColumn("_r", F.row_number().over(w))
-    return ranked.where(F.col("_r") > 1).select(
-        "feature", "level", F.concat(F.col("feature"), F.lit("_"), F.col("level")).alias("dummy")
-    )
+    levels = train_calendar.select(F.inline(pairs)).where(F.col("level").isNotNull()).distinct()
+    lowest = levels.groupBy("feature").agg(F.min(F.struct("_num", "level")).alias("lowest"))
+    kept = levels.join(lowest, "feature").where(F.struct("_num", "level") > F.col("lowest"))
+    return kept.select("feature", "level", F.concat(F.col("feature"), F.lit("_"), F.col("level")).alias("dummy"))
 
 
-def vocabulary_levels(vocab: DataFrame) -> list[tuple[str, str, str]]:
-    """The vocabulary as ``(feature, level, dummy)`` tuples in dummy order.
+def number_levels(vocabulary: DataFrame) -> DataFrame:
+    """``vocabulary`` with the ``number`` of each level among those of its feature, from 0.
 
-    Its size is bounded by the calendar (24 + 7 + 12 + 5 levels) plus the
-    distinct weather categories, so reading it on the driver is safe.
+    Levels are sorted into ranges, numbered in each range, and moved on by the
+    sizes of the ranges before it, so no task has to see all of them.
     """
-    order = {f: i for i, f in enumerate(ONE_HOT_FEATURES)}
-    rows = vocab.collect()
+    order = [F.col("feature"), F.expr("try_cast(level AS INT)"), F.col("level")]
+    ranges = stored(vocabulary.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    sizes = ranges.groupBy("feature", "_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy("feature").orderBy("_range")) - F.col("_n")
+    within = F.row_number().over(Window.partitionBy("feature", "_range").orderBy(*order[1:])) - 1
+    numbered = ranges.withColumn("_within", within).join(sizes.withColumn("_before", before), ["feature", "_range"])
+    return numbered.select("feature", "level", "dummy", (F.col("_before") + F.col("_within")).alias("number"))
+
 
-    def key(r):
-        num = int(r["level"]) if r["feature"] in NUMERIC_ONE_HOT else 0
-        return (order.get(r["feature"], 99), num, r["level"])
+def _nominal(number: Column, levels: int, name: str) -> Column:
+    """A category column for MLlib. All levels without a dummy share the last number, which gets none either."""
+    levels = max(levels, 1)  # a feature with a single level still needs a dummy
+    attribute = {"ml_attr": {"type": "nominal", "num_vals": levels + 1}}
+    return F.coalesce(number, F.lit(levels)).cast("double").alias(name, metadata=attribute)
 
-    return [(r["feature"], r["level"], r["dummy"]) for r in sorted(rows, key=key)]
 
+def one_hot(rows: DataFrame, levels: DataFrame) -> DataFrame:
+    """``rows`` with a nominal column for each category, such as ``hr_level``.
 
-def one_hot(df: DataFrame, levels: Sequence[tuple[str, str, str]]) -> DataFrame:
-    """0/1 dummy columns for the fitted levels; unseen levels encode as all zeros."""
-    dummies = {}
-    for feature, level, dummy in levels:
-        value = F.col(feature).cast("string")
-        dummies[dummy] = F.when(value == F.lit(level), 1).otherwise(0)
-    return df.withColumns(dummies)
+    ``levels`` is a numbered vocabulary. Its calendar levels, 48 at most, are
+    looked up in the plan; weather, which may be free text, is joined.
+    """
+    sizes = {r["feature"]: r["count"] for r in levels.groupBy("feature").count().collect()}
+    known = {f: [] for f in ONE_HOT_FEATURES}
+    for r in levels.where(F.col("feature") != "weather").collect():
+        known[r["feature"]] += [F.lit(r["level"]), F.lit(r["number"])]
+    weather = levels.where(F.col("feature") == "weather").select(F.col("level").alias("weather"), F.col("number").alias("_weather"))
+    numbers = {f: F.create_map(*pairs)[F.col(f).cast("string")] if pairs else F.lit(None) for f, pairs in known.items()}
+    numbers["weather"] = F.col("_weather")
+    nominal = [_nominal(number, sizes.get(f, 0), f"{f}_level") for f, number in numbers.items()]
+    return rows.join(weather, "weather", "left").select(*rows.columns, *nominal)
 
 
 def interactions(df: DataFrame, dayparts: Sequence[str] = INTERACTION_DAYPARTS) -> DataFrame:
@@ -186,13 +202,13 @@ def attach_profile(series: DataFrame, std_profile: DataFrame, keys: Sequence[str
     return out.select(*keys, "pos", "day", "hr", *profile.PROFILE_COLUMNS)
 
 
+@dataclass(frozen=True)
 class FittedState:
-    """Training-split state needed to build features for any split."""
+    """Training-split state needed to build features for any split: scaler, profile and numbered vocabulary."""
 
-    def __init__(self, scaler: DataFrame, std_profile: DataFrame, levels: list[tuple[str, str, str]]):
-        self.scaler = scaler
-        self.std_profile = std_profile
-        self.levels = levels
+    scaler: DataFrame
+    std_profile: DataFrame
+    levels: DataFrame
 
 
 def fit_state(split_rows: DataFrame, train_clean: DataFrame) -> FittedState:
@@ -200,22 +216,13 @@ def fit_state(split_rows: DataFrame, train_clean: DataFrame) -> FittedState:
     train_raw = split_rows.where(F.col("split") == "train").drop("split")
     scaler = fit_scaler(clean.valid_rows_only(train_raw))
     prof = profile.standardize_profile(profile.seasonal_profile(clean.dedupe_raw_rows(train_raw)))
-    levels = vocabulary_levels(one_hot_vocabulary(categories(train_clean)))
-    return FittedState(scaler, prof, levels)
+    return FittedState(scaler, prof, stored(number_levels(one_hot_vocabulary(categories(train_clean)))))
 
 
-def feature_columns(levels: Sequence[tuple[str, str, str]]) -> list[str]:
-    """Model inputs in a fixed order: profile, scaled numerics, wind, dummies, interactions."""
-    return [
-        *profile.PROFILE_COLUMNS,
-        *SCALED_COLUMNS,
-        "gs_user_lag",
-        "reg_user_lag",
-        "wind",
-        *[d for _, _, d in levels],
-        *[f"daypart_{d}" for d in INTERACTION_DAYPARTS if ("daypart", d, f"daypart_{d}") not in levels],
-        *interaction_columns(),
-    ]
+#: Model inputs in a fixed order: numbers (profile, scaled measures, wind, interactions), then categories.
+NUMERIC_FEATURES = (*profile.PROFILE_COLUMNS, *SCALED_COLUMNS, *LAG_SCALE_SOURCE, "wind", *interaction_columns())
+NOMINAL_FEATURES = tuple(f"{f}_level" for f in ONE_HOT_FEATURES)
+FEATURES = (*NUMERIC_FEATURES, *NOMINAL_FEATURES)
 
 
 def build_features(series: DataFrame, state: FittedState, keys: Sequence[str] = ("station_id",)) -> DataFrame:
@@ -253,14 +260,8 @@ def build_features(series: DataFrame, state: FittedState, keys: Sequence[str] =
     rows = rows.withColumns({c: F.col(c).cast("double") for c in SCALED_COLUMNS})
     rows = apply_scaler(rows, state.scaler, ["station_id"])
     rows = rows.withColumn("wind", F.when(F.col("windspeed") > 0, 1).otherwise(0))
-    rows = one_hot(rows, state.levels)
-    missing_dayparts = {f"daypart_{d}": F.lit(0) for d in INTERACTION_DAYPARTS
-                        if ("daypart", d, f"daypart_{d}") not in state.levels}
-    if missing_dayparts:
-        rows = rows.withColumns(missing_dayparts)
-    rows = interactions(rows)
-    feats = feature_columns(state.levels)
-    return rows.select(*keys, "pos", "date_time", *feats, *LABELS, "lag_lg_reg_user", "lag_lg_gs_user")
+    rows = interactions(one_hot(rows, state.levels))
+    return rows.select(*keys, "pos", "date_time", *FEATURES, *LABELS, "lag_lg_reg_user", "lag_lg_gs_user")
 
 
 def align_columns(df: DataFrame, like: DataFrame) -> DataFrame:

@@ -302,6 +302,69 @@ def histogram(series: DataFrame, cols: Sequence[str] = C.VALUE_COLUMNS[1:], bins
     )
 
 
+def demand_distribution(rows: DataFrame, most_bins: int = 50) -> DataFrame:
+    """Histograms of hourly guest and registered rentals, plain and as ln(count + 0.1), in bins chosen from the data.
+
+    Bins are ``2 iqr / n^(1/3)`` wide (Freedman and Diaconis' rule), and
+    ``most_bins`` at most. On the log scale a missing count is 0. Rows are
+    reduced to distinct values first, from which quartiles and bins follow.
+    """
+    scales = F.array(*[
+        F.struct(F.lit(c).alias("user"), F.lit(scale).alias("scale"), x.cast("double").alias("x"))
+        for c in C.COUNT_COLUMNS
+        for scale, x in (("count", F.col(c)), ("log", F.coalesce(C.log_demand(c), F.lit(0.0))))
+    ])
+    by = ["user", "scale"]
+    reduced = rows.groupBy(*C.COUNT_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
+    values = reduced.select("rows", F.inline(scales)).where("x IS NOT NULL").groupBy(*by, "x").agg(F.sum("rows").alias("cnt"))
+    quartiles = exact_quantiles(values, by, "x", (0.0, 0.25, 0.75, 1.0))
+    lo, q1, q3, hi = [F.col(quantile_column(q)) for q in (0.0, 0.25, 0.75, 1.0)]
+    by_width = F.ceil((hi - lo) / (2 * (q3 - q1) / F.pow("n", F.lit(1 / 3))))
+    bins = F.when(hi == lo, 1).when(q3 == q1, F.floor(F.sqrt("n"))).otherwise(by_width)
+    shape = quartiles.select(*by, "n", lo.alias("lo"), hi.alias("hi"), F.least(bins, F.lit(most_bins)).cast("int").alias("k"))
+    shape = shape.withColumn("w", (F.col("hi") - F.col("lo")) / F.col("k"))
+    place = F.when(F.col("w") > 0, F.least(F.floor((F.col("x") - F.col("lo")) / F.col("w")), F.col("k") - 1)).otherwise(0)
+    counts = values.join(shape, by).groupBy(*by, place.cast("int").alias("bin")).agg(F.sum("cnt").alias("rows"))
+    grid = shape.select("*", F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("bin")).join(counts, [*by, "bin"], "left")
+    filled = F.coalesce("rows", F.lit(0)).cast("bigint")
+    return grid.select(
+        *by, "bin",
+        (F.col("lo") + F.col("bin") * F.col("w")).alias("lo_edge"),
+        (F.col("lo") + (F.col("bin") + 1) * F.col("w")).alias("hi_edge"),
+        filled.alias("rows"),
+        F.when(F.col("w") > 0, filled / (F.col("n") * F.col("w"))).alias("density"),
+    )
+
+
+def slot_mean_vs_spread(slots: DataFrame) -> DataFrame:
+    """Per station, user and daypart, the line of a slot's mean log demand on its standard deviation.
+
+    ``slots`` has the rows of :func:`log_demand_slot_stats`; each weighs as
+    many rows as it sums up. Means and deviations are rounded to 9 decimals.
+    """
+    users = F.array(*[
+        F.struct(F.lit(user).alias("user"), F.round(f"{p}_std", 9).alias("x"), F.round(f"{p}_mean", 9).alias("y"))
+        for user, p in (("registered_users", "reg"), ("guest_users", "gs"))
+    ])
+    by = ["station_id", "user", "daypart"]
+    rows = slots.select("station_id", C.daypart("hr").alias("daypart"), "n", F.inline(users)).where("x IS NOT NULL")
+    group = Window.partitionBy(*by)
+    centred = {f"d{v}": F.col(v) - F.sum(F.col("n") * F.col(v)).over(group) / F.sum("n").over(group) for v in ("x", "y")}
+    varied = {f"{v}_varies": F.min(v).over(group) < F.max(v).over(group) for v in ("x", "y")}
+    sums = rows.withColumns({**centred, **varied}).groupBy(*by).agg(
+        F.count(F.lit(1)).alias("slots"),
+        F.sum("n").alias("rows"),
+        *[F.sum(F.col("n") * F.col(f"d{a}") * F.col(f"d{b}")).alias(f"s{a}{b}") for a, b in ("xx", "xy", "yy")],
+        *[(F.sum(F.col("n") * F.col(v)) / F.sum("n")).alias(f"mean_{v}") for v in ("x", "y")],
+        *[F.first(f"{v}_varies").alias(f"{v}_varies") for v in ("x", "y")],
+    )
+    slope = F.when(F.col("x_varies"), F.col("sxy") / F.col("sxx"))
+    r2 = F.when(F.col("x_varies") & F.col("y_varies"), F.col("sxy") * F.col("sxy") / (F.col("sxx") * F.col("syy")))
+    return sums.select(
+        *by, "slots", F.col("rows").alias("n"), slope.alias("slope"), (F.col("mean_y") - slope * F.col("mean_x")).alias("intercept"), r2.alias("r2")
+    )
+
+
 def pair_density(series: DataFrame, cols: Sequence[str] = C.MEASURE_COLUMNS, hue: str = "weather", bins: int = 10) -> DataFrame:
     """Joint bin counts of each pair of measures per category.
 

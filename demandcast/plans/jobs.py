@@ -2,7 +2,7 @@
 
 Each job takes ``(spark, folder)``, reads the tables it needs with their
 declared schemas and returns a lazy DataFrame; nothing is collected except
-the small fitted vocabulary and histogram bounds.
+calendar levels and histogram bounds.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions import columns as C
-from demandcast.operators import clean, coverage, diagnostics, evaluate, features, profile, splits
-from demandcast.session import work_dir
+from demandcast.operators import clean, coverage, diagnostics, evaluate, features, monitoring, profile, splits
+from demandcast.session import stored, work_dir
 from demandcast.sources import feed as src
 
 
@@ -96,6 +96,33 @@ def demand_curves(spark: SparkSession, folder: str) -> DataFrame:
     return profile.demand_curves(_clean(spark, folder))
 
 
+def monthly_demand_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly rentals at every level of the network, and whether guests become registered users."""
+    return monitoring.monthly_demand_report(corrected_hourly_usage(spark, folder), src.read_cities(spark, folder))
+
+
+def unusual_demand_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a city's rentals leave their usual level, such as holidays."""
+    series = stored(_clean(spark, folder))
+    return monitoring.unusual_demand_days(series, profile.daily_totals(series), src.read_stations(spark, folder))
+
+
+def training_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the inputs have moved so far since the training period that models should be fitted again."""
+    both = clean.clean_series(splits.split_feed(_feed(spark, folder)), keys=("split", "station_id"))
+    return monitoring.training_drift(stored(both))
+
+
+def demand_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How hourly rentals are distributed, to judge whether they are lognormal."""
+    return profile.demand_distribution(clamp_negative_counts(spark, folder))
+
+
+def slot_mean_vs_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the busy hours of the week are also the steady ones."""
+    return profile.slot_mean_vs_spread(log_demand_slot_stats(spark, folder))
+
+
 def temperature_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """How the air temperature is spread in each kind of weather and in each month."""
     return profile.box_stats(_clean(spark, folder), ("weather", "month"), ("temperature",), value_type="string").drop("measure")
@@ -288,25 +315,17 @@ def log_registered_slot_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 # Model tables ------------------------------------------------------------------
 
-def model_tables(spark: SparkSession, folder: str):
-    """Feature tables of both splits, the fitted state and the feature names.
+def build_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The model table of both splits.
 
-    Both splits are repaired in one pass keyed by ``(split, station_id)``, and
-    written once for the vocabulary and the features.
+    The splits are repaired in one pass keyed by ``(split, station_id)``. The
+    raw rows of the splits and the repaired series are written once for the
+    scaler, the profile, the vocabulary and the features.
     """
-    split_rows = splits.split_feed(_feed(spark, folder))
-    path = f"{work_dir(spark)}/repaired/{uuid4().hex}"
-    clean.clean_series(split_rows, keys=("split", "station_id")).write.parquet(path)
-    both = spark.read.parquet(path)
-    train = both.where(F.col("split") == splits.TRAIN).drop("split")
-    state = features.fit_state(split_rows, train)
-    table = features.build_features(both, state, keys=("split", "station_id"))
-    return table, state, features.feature_columns(state.levels)
-
-
-def build_features(spark: SparkSession, folder: str) -> DataFrame:
-    table, _, _ = model_tables(spark, folder)
-    return table
+    split_rows = stored(splits.split_feed(_feed(spark, folder)))
+    both = stored(clean.clean_series(split_rows, keys=("split", "station_id")))
+    state = features.fit_state(split_rows, both.where(F.col("split") == splits.TRAIN).drop("split"))
+    return features.build_features(both, state, keys=("split", "station_id"))
 
 
 # Forecasting --------------------------------------------------------------------
@@ -373,6 +392,13 @@ def score_with_saved_models(spark: SparkSession, folder: str, families: tuple[st
     return run.score_saved()
 
 
+def forecast_next_day(spark: SparkSession, folder: str, families: tuple[str, ...] | None = None) -> DataFrame:
+    """Each station's rentals in the 24 hours after its feed ends, by the saved winning models."""
+    run = forecast_run(spark, folder, families)
+    run.evaluate()
+    return run.next_day()
+
+
 def _family_forecast(spark: SparkSession, folder: str, family: str, tuned: bool) -> DataFrame:
     from demandcast.operators import models
 
@@ -384,7 +410,7 @@ def _family_forecast(spark: SparkSession, folder: str, family: str, tuned: bool)
         run.prepare()
         params = {count: models.DEFAULT_PARAMS[family] for count in evaluate.USER_LABELS}
     train = run.table(splits.TRAIN).where(F.col("pos") >= evaluate.WARMUP)
-    fc = evaluate.forecast_family(family, params, train, run.table(splits.TEST), run.feature_names(),
+    fc = evaluate.forecast_family(family, params, train, run.table(splits.TEST), features.FEATURES,
                                   ["station_id"])
     return evaluate.family_forecast_rows(fc)
 
@@ -429,6 +455,11 @@ def lasso_saved_model_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return score_with_saved_models(spark, folder, ("lasso",))
 
 
+def lasso_next_day_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's rentals in the 24 hours after its feed ends, by the saved linear models."""
+    return forecast_next_day(spark, folder, ("lasso",))
+
+
 def lasso_accuracy_vs_naive(spark: SparkSession, folder: str) -> DataFrame:
     """Per station, the linear models' holdout error relative to yesterday's counts."""
     return forecast_accuracy_vs_naive(spark, folder, ("lasso",))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Local-mode sessions started without the setting share one folder per application.
@@ -55,3 +56,10 @@ def work_dir(spark: SparkSession) -> str:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(os.path.join(configured, "lineage"))
     return configured.rstrip("/")
+
+
+def stored(table: DataFrame) -> DataFrame:
+    """``table``, written to the shared work folder and read back, so that later steps don't repeat its work."""
+    path = f"{work_dir(table.sparkSession)}/tables/{uuid4().hex}"
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)

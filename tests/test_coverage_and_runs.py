@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandcast.functions import columns as C
-from demandcast.operators import coverage, models, profile, splits
+from demandcast.operators import coverage, features, models, profile, splits
 from demandcast.plans import forecast, jobs
 from tests.helpers import feed_rows
 
@@ -68,7 +68,7 @@ def test_ingest_accounts_for_every_row(spark, small):
 
 
 def test_new_data_or_settings_start_a_new_run(spark, small, tmp_path):
-    shutil.copy(f"{small}/hourly_usage.parquet", tmp_path / "hourly_usage.parquet")
+    shutil.copyfile(f"{small}/hourly_usage.parquet", tmp_path / "hourly_usage.parquet")
     first = forecast.run_folder(spark, str(tmp_path))
     assert first == forecast.run_folder(spark, str(tmp_path))
     assert first != forecast.run_folder(spark, str(tmp_path), families=("lasso",))
@@ -99,5 +99,5 @@ def test_boosted_trees_split_on_real_features(spark, small, tmp_path):
     run = forecast.ForecastRun(spark, small, str(tmp_path / "run"), families=("boosted",))
     run.prepare()
     params = models.DEFAULT_PARAMS["boosted"] | {"n_estimators": 2}
-    model = models.fit("boosted", params, run.table(splits.TRAIN).where("pos >= 24"), "diff_lg_reg_user", run.feature_names())
+    model = models.fit("boosted", params, run.table(splits.TRAIN).where("pos >= 24"), "diff_lg_reg_user", features.FEATURES)
     assert all(t.numNodes > 1 for t in model.stages[-1].trees)
