@@ -20,12 +20,18 @@ ORDER_COLUMNS = ("date_time", "received_at", "city_code", *C.VALUE_COLUMNS)
 
 
 def split_positions(feed: DataFrame, frac: float = 0.8, overlap: int = 24, keys: Sequence[str] = ("station_id",)) -> DataFrame:
-    """Valid raw rows with ``pos``, ``n`` and ``cut`` per series, in time order."""
-    rows = valid_rows(feed).withColumn("date_time", C.hour_start("date", "hr"))
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in ORDER_COLUMNS])
-    rows = rows.withColumns(
-        {"pos": (F.row_number().over(w) - 1).cast("bigint"), "n": F.count(F.lit(1)).over(Window.partitionBy(*keys))}
-    )
+    """Valid raw rows with ``pos``, ``n`` and ``cut`` per series, in time order.
+
+    Identical rows are merged before a series is sorted and dealt out again
+    afterwards, so a flood of re-sent rows doesn't meet in one task.
+    """
+    rows = valid_rows(feed)
+    merged = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies")).withColumn("date_time", C.hour_start("date", "hr"))
+    whole = Window.partitionBy(*keys)
+    so_far = whole.orderBy(*[F.col(c).asc_nulls_first() for c in ORDER_COLUMNS]).rowsBetween(Window.unboundedPreceding, 0)
+    merged = merged.withColumns({"_end": F.sum("_copies").over(so_far), "n": F.sum("_copies").over(whole)})
+    places = F.explode(F.sequence(F.col("_end") - F.col("_copies"), F.col("_end") - 1))
+    rows = merged.withColumn("pos", places).drop("_copies", "_end")
     return rows.withColumn("cut", F.rint(F.col("n") * F.lit(frac)).cast("bigint"))
 
 

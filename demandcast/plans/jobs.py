@@ -190,11 +190,11 @@ def attach_slot_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.histogram(_clean(spark, folder))
+    return profile.histogram(stored(_clean(spark, folder)))
 
 
 def kernel_density(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.kernel_density(_clean(spark, folder))
+    return profile.kernel_density(stored(_clean(spark, folder)))
 
 
 def box_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,7 +214,7 @@ def group_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pair_density(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.pair_density(_clean(spark, folder))
+    return profile.pair_density(stored(_clean(spark, folder)))
 
 
 def temperature_gap_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,7 +298,7 @@ def seasonal_naive_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seasonal_naive_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    tc = train_clean(spark, folder)
+    tc = stored(train_clean(spark, folder))
     return evaluate.seasonal_naive_backtest(tc, splits.expanding_folds(tc, k=3))
 
 
@@ -487,8 +487,8 @@ def explore_demand_report(spark: SparkSession, folder: str) -> DataFrame:
     stacked.
     """
     feed = _feed(spark, folder)
-    series = clean.clean_series(feed)
-    deduped = clean.dedupe_raw_rows(feed)
+    series = stored(clean.clean_series(feed))
+    deduped = stored(clean.dedupe_raw_rows(feed))
 
     def long(df: DataFrame, section: str, item, metrics: list[str]) -> DataFrame:
         return df.select(

@@ -100,16 +100,6 @@ def rename_columns(df: DataFrame, mapping: dict[str, str] | None = None) -> Data
     return df.withColumnsRenamed(present) if present else df
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = FEED_SCHEMA) -> DataFrame:
-    """Read a headed CSV export.  With a schema nothing is inferred; hyphenated
-    headers are matched to the snake-case schema names."""
-    if schema is None:
-        return rename_columns(spark.read.csv(path, header=True, inferSchema=True))
-    raw = spark.read.csv(path, header=True, inferSchema=False)
-    raw = rename_columns(raw)
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
 def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a table as headed CSV (no index column)."""
     df.write.mode(mode).option("header", True).csv(path)
@@ -149,7 +139,8 @@ def ingest_raw_feed(feed: DataFrame, out_dir: str | None = None) -> tuple[DataFr
     counts: dict = {}
     if out_dir is not None:
         base = out_dir.rstrip("/")
-        valid.repartition("date").write.mode("errorifexists").partitionBy("date").parquet(f"{base}/valid")
+        # Days are gathered into few files, and a day too large for one task is split.
+        valid.hint("rebalance", "date").write.mode("errorifexists").partitionBy("date").parquet(f"{base}/valid")
         quarantine.write.mode("errorifexists").parquet(f"{base}/quarantine")
         spark = feed.sparkSession
         valid = spark.read.schema(VALID_SCHEMA).parquet(f"{base}/valid").select(*FEED_COLUMNS)
