@@ -89,7 +89,8 @@ def compared_fingerprints(texts: DataFrame) -> DataFrame:
 
     ``texts`` has ``doc_id``, ``next_id`` (another document to compare with),
     ``text`` and ``edited_text``. For documents whose id is divisible by 100,
-    ``n_near`` is the number of all documents within 3 bits, themselves included.
+    ``n_near`` is the number of all documents within 6 bits, themselves
+    included, and ``first_near`` the smallest id of these.
     """
     prints = saved(
         texts.select(
@@ -101,10 +102,10 @@ def compared_fingerprints(texts: DataFrame) -> DataFrame:
             simhash.fingerprint(F.col("edited_text")).alias("edited_fingerprint"),
         )
     )
-    distinct = prints.groupBy("fingerprint").agg(F.count("*").alias("n"))
+    distinct = saved(prints.groupBy("fingerprint").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")))
     searched = prints.where("doc_id % 100 = 0").select("fingerprint").distinct()
     near = simhash.within_radius(searched, distinct.select("fingerprint")).join(distinct, "fingerprint")
-    near = near.groupBy(F.col("searched").alias("fingerprint")).agg(F.sum("n").alias("n_near"))
+    near = near.groupBy(F.col("searched").alias("fingerprint")).agg(F.sum("n").alias("n_near"), F.min("first").alias("first_near"))
     following = prints.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
     return (
         prints.join(following, "next_id", "left")
@@ -117,7 +118,7 @@ def compared_fingerprints(texts: DataFrame) -> DataFrame:
             "edited_fingerprint",
             simhash.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
             simhash.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
-            F.when(F.col("doc_id") % 100 == 0, F.col("n_near")).alias("n_near"),
+            *[F.when(F.col("doc_id") % 100 == 0, F.col(c)).alias(c) for c in ("n_near", "first_near")],
         )
     )
 

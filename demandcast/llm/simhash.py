@@ -80,7 +80,20 @@ def likeness(a: Column, b: Column) -> Column:
     return 1 - distance(a, b) / BITS
 
 
-def within_radius(searched: DataFrame, prints: DataFrame, radius: int = 3, blocks: int = 4) -> DataFrame:
+def _halves(prints: Column) -> list[Column]:
+    """The fingerprint as two signed 64-bit numbers."""
+    quarters = [F.conv(F.substring(prints, i * DIGITS // 4 + 1, DIGITS // 4), 16, 10).cast("long") for i in range(4)]
+    return [F.shiftleft(a, 32).bitwiseOR(b) for a, b in zip(quarters[::2], quarters[1::2], strict=True)]
+
+
+def _masks(blocks: int) -> list[tuple[int, int]]:
+    """For every block, the bits that it has in both halves, as signed numbers."""
+    edges = [round(i * BITS / blocks) for i in range(blocks + 1)]
+    whole = [(1 << BITS - a) - (1 << BITS - b) for a, b in zip(edges, edges[1:], strict=False)]
+    return [tuple(int.from_bytes(m.to_bytes(16, "big")[i : i + 8], "big", signed=True) for i in (0, 8)) for m in whole]
+
+
+def within_radius(searched: DataFrame, prints: DataFrame, radius: int = 6, blocks: int = 8) -> DataFrame:
     """Pairs of a ``searched`` fingerprint and one of ``prints`` that differ in at most ``radius`` bits.
 
     Both tables have distinct values of ``fingerprint``. If at most ``radius``
@@ -88,24 +101,27 @@ def within_radius(searched: DataFrame, prints: DataFrame, radius: int = 3, block
     every choice of the blocks that are left, keyed by their bits. More blocks
     make more tables with longer keys. A pair is returned once, from the first
     table in which its keys agree.
+
+    With one word replaced, nine of ten texts of 200 words or more stay within
+    6 bits.
     """
     if not radius < blocks <= DIGITS:
         raise ValueError("there must be more blocks than differing bits")
-    choices = list(combinations(range(blocks), blocks - radius))
+    masks, choices = _masks(blocks), list(combinations(range(blocks), blocks - radius))
+    kept = [tuple(sum(masks[b][half] for b in choice) for half in (0, 1)) for choice in choices]
 
     def tables(rows: DataFrame, name: str) -> DataFrame:
-        cut = rows.select(F.col("fingerprint").alias(name), F.array(*_blocks(F.col("fingerprint"), blocks)).alias(f"{name}_blocks"))
-        keys = [F.struct(F.lit(i).alias("table"), F.array(*[F.col(f"{name}_blocks")[b] for b in c]).alias("key")) for i, c in enumerate(choices)]
-        return cut.select("*", F.explode(F.array(*keys)).alias("entry")).select(name, f"{name}_blocks", "entry.*")
-
-    def agree(choice: tuple[int, ...]) -> Column:
-        first, *rest = [F.col("a_blocks")[b] == F.col("b_blocks")[b] for b in choice]
-        for more in rest:
-            first = first & more
-        return first
+        high, low = _halves(F.col("fingerprint"))
+        cut = rows.select(high.alias(f"{name}_high"), low.alias(f"{name}_low"))
+        parts = [[F.col(f"{name}_{half}").bitwiseAND(F.lit(m)) for half, m in zip(("high", "low"), k, strict=True)] for k in kept]
+        keys = F.array(*[F.xxhash64(F.lit(i), *part) for i, part in enumerate(parts)])
+        return cut.select("*", F.posexplode(keys).alias("table", "key"))
 
     a, b = tables(searched, "a").alias("a"), tables(prints, "b").alias("b")
-    first = F.coalesce(*[F.when(agree(c), i) for i, c in enumerate(choices)])
-    same = (F.col("a.table") == F.col("b.table")) & (F.col("a.key") == F.col("b.key"))
-    near = distance(F.col("a"), F.col("b")) <= radius
-    return a.join(b, same & (first == F.col("a.table")) & near).select(F.col("a.a").alias("searched"), F.col("b.b").alias("fingerprint"))
+    high, low = F.col("a_high").bitwiseXOR(F.col("b_high")), F.col("a_low").bitwiseXOR(F.col("b_low"))
+    near = F.bit_count(high) + F.bit_count(low) <= radius
+    agree = [(high.bitwiseAND(F.lit(h)) == 0) & (low.bitwiseAND(F.lit(m)) == 0) for h, m in kept]
+    first = F.coalesce(*[F.when(same, i) for i, same in enumerate(agree)])
+    found = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.table") == F.col("b.table")) & near & (first == F.col("a.table")))
+    digits = [F.lower(F.concat(*[F.lpad(F.hex(f"{name}_{half}"), 16, "0") for half in ("high", "low")])) for name in "ab"]
+    return found.select(digits[0].alias("searched"), digits[1].alias("fingerprint"))

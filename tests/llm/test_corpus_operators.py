@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from demandcast.llm import (
     bpe,
     components,
+    jobs,
     language,
     licenses,
     mixing,
@@ -122,6 +123,20 @@ def test_equal_texts_have_equal_fingerprints_and_close_ones_are_alike(docs):
     assert bits(4, 5) == 0 < bits(4, 6) < 25 < bits(4, 8)
 
 
+def test_the_search_finds_nine_of_ten_edited_texts(spark):
+    rng, texts = random.Random(6), []
+    for i in range(200):
+        words = prose(100 + i, 400 + i).split()
+        changed = [*words]
+        changed[rng.randrange(len(words))] = "replaced"
+        texts += [(100 * i + 100, i, " ".join(words), "x"), (100 * i + 101, i, " ".join(changed), None)]
+    table = spark.createDataFrame(texts, "doc_id bigint, next_id bigint, text string, edited_text string")
+    rows = {r["doc_id"]: r for r in jobs.compared_fingerprints(table).collect()}
+    assert len(rows) == 400
+    assert sum(rows[i]["n_near"] == 2 and rows[i]["first_near"] == i for i in range(100, 20_100, 100)) >= 180
+    assert jobs.compared_fingerprints(table.limit(0)).count() == 0
+
+
 def brute_fingerprint(text):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
