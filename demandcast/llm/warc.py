@@ -8,7 +8,8 @@ record also names the conversion in ``WARC-Concurrent-To``. Record ids follow
 from the response's id, so reruns give the same records.
 
 Records that are null, empty, malformed or not responses give no rows. A page
-without text gives an empty conversion record. Repeated responses are
+without text gives an empty conversion record. Chunked and compressed
+payloads are read as the pages that they hold. Repeated responses are
 converted each time.
 """
 
@@ -17,7 +18,10 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+import zlib
 from collections.abc import Iterator
+from contextlib import suppress
+from itertools import chain
 from uuid import NAMESPACE_URL, uuid5
 
 import pandas as pd
@@ -29,16 +33,60 @@ _BREAKS = re.compile(r"<(?:/?(?:p|div|article|section|h[1-6]|li|ul|ol|tr|table|n
 _TAGS = re.compile(r"<[/!?a-zA-Z][^>]*>")
 _SPACES = re.compile(r"[^\S\n]+")
 _LINES = re.compile(r" ?\n[ \n]*")
-_TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.S | re.I)
-_LINKS = re.compile(r"<a\s[^>]*?href\s*=\s*[\"']?([^\"'\s>]+)", re.I)
+_TITLE, _TITLE_END = re.compile(r"<title[^>]*>", re.I), re.compile(r"</title", re.I)
+_ANCHOR, _HREF = re.compile(r"<a\s", re.I), re.compile(r"href\s*=\s*[\"']?([^\"'\s>]+)", re.I)
+_CHUNK = re.compile(rb"\s*([0-9a-fA-F]+)[^\r\n]*\r?\n")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 
 _COLUMNS = "record_type string, record_id string, refers_to string, target_uri string, date string, payload_digest string, content string, record binary"
 
 
+def _closed(page: str) -> tuple[str, str]:
+    """The part of a page in which every tag ends, and the rest.
+
+    Tags are only looked for in the first part, as a search for the end of
+    each open tag would read the rest again and again.
+    """
+    end = page.rfind(">") + 1
+    return page[:end], page[end:]
+
+
+def _links(page: str) -> Iterator[str]:
+    """Targets of the links in a page, tag by tag."""
+    closed, rest = _closed(page)
+    for tag in chain((t[0] for t in _TAGS.finditer(closed)), [rest]):
+        at = 0
+        while (anchor := _ANCHOR.search(tag, at)) and (link := _HREF.search(tag, anchor.end())):
+            yield link[1]
+            at = link.end()
+
+
+def _title(page: str) -> str | None:
+    start = _TITLE.search(_closed(page)[0])
+    end = start and _TITLE_END.search(page, start.end())
+    return page[start.end() : end.start()] if end else None
+
+
+def _decoded(payload: bytes, headers: list[tuple[str, str]]) -> bytes:
+    """The payload without chunks and compression. One that isn't what its headers say is left as it is."""
+    codings = {k.lower(): v.lower() for k, v in headers}
+    if "chunked" in codings.get("transfer-encoding", ""):
+        at, parts = 0, []
+        while (size := _CHUNK.match(payload, at)) and int(size[1], 16):
+            at = size.end() + int(size[1], 16)
+            parts.append(payload[size.end() : at])
+        payload = b"".join(parts) if size else payload
+    if codings.get("content-encoding", "") in ("gzip", "x-gzip", "deflate"):
+        for header in (47, -15):  # gzip or zlib, or no header at all
+            with suppress(zlib.error):
+                return zlib.decompressobj(header).decompress(payload)
+    return payload
+
+
 def plain_text(page: str) -> str:
     """Visible text of an HTML page, one line for each block."""
-    text = _TAGS.sub("", _BREAKS.sub("\n", _HIDDEN.sub(" ", page)))
+    closed, rest = _closed(_HIDDEN.sub(" ", page))
+    text = _TAGS.sub("", _BREAKS.sub("\n", closed)) + rest
     return _LINES.sub("\n", _SPACES.sub(" ", html.unescape(text))).strip()
 
 
@@ -74,22 +122,22 @@ def derive(response: bytes | None) -> list[tuple]:
     http, payload = _split(block[: int(length)] if length.isdigit() else block)
     status, http_headers = _head(http)
     kind = next((v for k, v in http_headers if k.lower() == "content-type"), "")
-    charset = _CHARSET.search(kind)
+    charset, body = _CHARSET.search(kind), _decoded(payload, http_headers)
     try:
-        page = payload.decode(charset[1] if charset else "utf-8", "replace")
+        page = body.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:  # a charset that nobody knows
-        page = payload.decode("utf-8", "replace")
+        page = body.decode("utf-8", "replace")
     refers_to, target, date = source["warc-record-id"], source.get("warc-target-uri", ""), source.get("warc-date", "")
     names = {k: f"<urn:uuid:{uuid5(NAMESPACE_URL, f'{refers_to} {k}')}>" for k in ("metadata", "conversion")}
     payload_digest = source.get("warc-payload-digest") or _digest(payload)
     shared = [("WARC-Refers-To", refers_to), ("WARC-Target-URI", target), ("WARC-Date", date)]
 
-    title = _TITLE.search(page)
+    title = _title(page)
     fields = [("http-status", status), ("source-payload-digest", payload_digest)]
     fields += [("source-block-digest", source["warc-block-digest"])] if "warc-block-digest" in source else []
     fields += [(f"http-header-{k.lower()}", v) for k, v in http_headers]
-    fields += [("title", " ".join(html.unescape(_TAGS.sub("", title[1])).split()))] if title else []
-    fields += [("outlink", html.unescape(x)) for x in _LINKS.findall(_HIDDEN.sub(" ", page))]
+    fields += [("title", " ".join(html.unescape(_TAGS.sub("", title)).split()))] if title is not None else []
+    fields += [("outlink", html.unescape(x)) for x in _links(_HIDDEN.sub(" ", page))]
     contents = {"metadata": "".join(f"{k}: {v}\r\n" for k, v in fields), "conversion": plain_text(page)}
     kinds = {"metadata": "application/warc-fields", "conversion": "text/plain; charset=utf-8"}
     linked = {"metadata": [("WARC-Concurrent-To", names["conversion"])], "conversion": [("WARC-Source-Payload-Digest", payload_digest)]}
