@@ -92,6 +92,11 @@ def station_registry_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.station_registry_coverage(_feed(spark, folder), stations, src.read_cities(spark, folder))
 
 
+def feed_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """When each station sent nothing, to tell faults of stations from faults of the feed."""
+    return coverage.feed_outages(_feed(spark, folder), src.read_stations(spark, folder))
+
+
 def demand_curves(spark: SparkSession, folder: str) -> DataFrame:
     return profile.demand_curves(_clean(spark, folder))
 
