@@ -26,7 +26,7 @@ FEATURES = (
     "log_words", "word_length", "capital_words", "symbol_words", "shouted_words", "repeated_neighbours",
     "distinct_words", "lone_marks", "digit_words", "ends_sentence", "any_capitals", "any_symbols", "any_repeats",
     "any_marks",
-)
+)
 SYMBOLS = b"#*$%&|<>"
 _KEEP_SYMBOLS = bytes(set(range(256)) - set(SYMBOLS))
 _ENDS = (b".", b"!", b"?", b":", b'"')
@@ -49,7 +49,7 @@ def text_features(text: bytes | None) -> list[float]:
         np.log1p(n), len(text) / n / 10, capitals / n, symbols / n, shouted / n, repeats / n,
         len(set(words)) / n**0.9, marks / n, digits / n, ends / n, np.log1p(capitals), np.log1p(symbols),
         np.log1p(repeats), np.log1p(marks),
-    ]
+    ]
 
 
 @dataclass(frozen=True)

@@ -123,7 +123,7 @@ def _block(keys: list[int], texts: list[bytes]) -> dict:
     return {
         "n_ids": len(ids), "keys": np.array(keys, "<i8").tobytes(), "sizes": sizes.tobytes(),
         "ranked": ranked.astype("<u4").tobytes(), "control": control, "data": data,
-    }
+    }
 
 
 def write(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: str = "doc_id") -> None:
