@@ -93,6 +93,17 @@ def fold_rows(series: DataFrame, folds: DataFrame, keys: Sequence[str] = ("stati
     return joined.withColumn("role", role).where(F.col("role").isNotNull())
 
 
+def fold_blocks(series: DataFrame, folds: DataFrame, keys: Sequence[str] = ("station_id",)) -> DataFrame:
+    """Rows with their ``block``: 0 before the first fold's validation rows, then the fold that validates them.
+
+    So fold ``i`` trains on the blocks before ``i``, and no row is repeated.
+    Series too short for folds are left out.
+    """
+    starts = folds.groupBy(*keys).agg(F.collect_list("val_start").alias("_starts"))
+    begun = F.size(F.filter("_starts", lambda start: start <= F.col("pos")))
+    return series.join(starts, list(keys)).withColumn("block", begun).drop("_starts")
+
+
 def row_slice(df: DataFrame, start: int, stop: int | None = None, keys: Sequence[str] = ("station_id",)) -> DataFrame:
     """Rows at positions ``[start, stop)`` of each series (``pos`` must be present)."""
     cond = F.col("pos") >= start

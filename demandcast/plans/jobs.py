@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions import columns as C
-from demandcast.operators import clean, coverage, diagnostics, evaluate, features, monitoring, profile, splits
+from demandcast.operators import clean, coverage, diagnostics, evaluate, feature_value, features, models, monitoring, profile, splits
 from demandcast.session import stored, work_dir
 from demandcast.sources import feed as src
 
@@ -336,7 +336,6 @@ def build_features(spark: SparkSession, folder: str) -> DataFrame:
 # Forecasting --------------------------------------------------------------------
 
 def forecast_run(spark: SparkSession, folder: str, families: tuple[str, ...] | None = None):
-    from demandcast.operators import models
     from demandcast.plans.forecast import ForecastRun, run_folder
 
     families = families or models.FAMILIES
@@ -404,32 +403,36 @@ def forecast_next_day(spark: SparkSession, folder: str, families: tuple[str, ...
     return run.next_day()
 
 
-def _family_forecast(spark: SparkSession, folder: str, family: str, tuned: bool) -> DataFrame:
-    from demandcast.operators import models
-
+def _tree_forecast(spark: SparkSession, folder: str, family: str) -> DataFrame:
     run = forecast_run(spark, folder, (family,))
-    if tuned:
-        run.tune()
-        params = run.tuned_params()[family]
-    else:
-        run.prepare()
-        params = {count: models.DEFAULT_PARAMS[family] for count in evaluate.USER_LABELS}
+    run.tune()
     train = run.table(splits.TRAIN).where(F.col("pos") >= evaluate.WARMUP)
-    fc = evaluate.forecast_family(family, params, train, run.table(splits.TEST), features.FEATURES,
-                                  ["station_id"])
+    fc = evaluate.forecast_family(family, run.tuned_params()[family], train, run.table(splits.TEST), features.FEATURES, ["station_id"])
     return evaluate.family_forecast_rows(fc)
 
 
 def lasso_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return _family_forecast(spark, folder, "lasso", tuned=False)
+    """Forecasts of the test rows by linear models with the default penalty, solved to convergence."""
+    run = forecast_run(spark, folder, ("lasso",))
+    run.prepare()
+    penalties = {count: models.DEFAULT_PARAMS["lasso"]["alpha"] for count in evaluate.USER_LABELS}
+    train = run.table(splits.TRAIN).where(F.col("pos") >= evaluate.WARMUP)
+    return evaluate.family_forecast_rows(evaluate.forecast_linear(penalties, train, run.table(splits.TEST), ["station_id"]))
+
+
+def feature_group_value(spark: SparkSession, folder: str) -> DataFrame:
+    """The forecast's error with all inputs, and without the weather, calendar, lags or seasonal profile."""
+    run = forecast_run(spark, folder, ("lasso",))
+    run.prepare()
+    return feature_value.feature_group_value(run.table(splits.TRAIN), run.table(splits.TEST))
 
 
 def forest_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return _family_forecast(spark, folder, "forest", tuned=True)
+    return _tree_forecast(spark, folder, "forest")
 
 
 def boosted_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return _family_forecast(spark, folder, "boosted", tuned=True)
+    return _tree_forecast(spark, folder, "boosted")
 
 
 # The whole run with the linear family alone, which finishes in minutes where
