@@ -62,37 +62,41 @@ def _slots(hashed: np.ndarray) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Languages, most frequent first, and one mask of language bits for each slot."""
+    """Languages, most frequent first, and their masks: rows of one mask for each slot, a row for every 64 languages."""
 
     languages: tuple[str, ...]
     masks: np.ndarray
 
     @classmethod
     def build(cls, languages: list[str], known: dict[str, np.ndarray]) -> LanguageFilters:
-        if len(languages) > 64:
-            raise ValueError("at most 64 languages fit one mask")
-        kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if np.iinfo(t).bits >= len(languages))
-        masks = np.zeros(SLOTS, kind)
+        kind = next((t for t in (np.uint8, np.uint16, np.uint32) if np.iinfo(t).bits >= len(languages)), np.uint64)
+        masks = np.zeros((-(-len(languages) // 64), SLOTS), kind)
         for i, language in enumerate(languages):
             for slots in _slots(known.get(language, np.zeros(0, np.uint64))):
-                masks[slots] |= kind(1 << i)
+                masks[i // 64, slots] |= kind(1 << i % 64)
         return cls(tuple(languages), masks)
 
+    def _bits(self, masks: list[np.ndarray]) -> Iterator[np.ndarray]:
+        """For each language in turn, its bit in these masks; not zero where it is set."""
+        kind = self.masks.dtype.type
+        return (masks[i // 64] & kind(1 << i % 64) for i in range(len(self.languages)))
+
     def false_positives(self) -> np.ndarray:
-        bits = [((self.masks >> self.masks.dtype.type(i)) & self.masks.dtype.type(1)).mean() for i in range(len(self.languages))]
-        return np.array(bits) ** HASHES
+        return np.array([np.count_nonzero(bit) / SLOTS for bit in self._bits(list(self.masks))]) ** HASHES
 
     def predict(self, text: str | None, chance: np.ndarray) -> tuple[str, float]:
         """The language and the share of the text's n-grams that it accounts for."""
         hits, total = np.zeros(len(self.languages)), 0
         for hashed in grams(text or ""):
             first, *rest = _slots(hashed)
-            both = self.masks[first]
-            for slots in rest:
-                both = both & self.masks[slots]
+            found = []
+            for masks in self.masks:
+                both = masks[first]
+                for slots in rest:
+                    both = both & masks[slots]
+                found.append(both)
             total += len(hashed)
-            one = both.dtype.type(1)
-            hits += [np.count_nonzero(both & (one << both.dtype.type(i))) for i in range(len(hits))]
+            hits += [np.count_nonzero(bit) for bit in self._bits(found)]
         if not total or not len(hits):
             return UNDETERMINED, 0.0
         hits = (hits - total * chance) / (1 - chance)
@@ -114,10 +118,10 @@ def fit(docs: DataFrame, key: str = "doc_id", rows_per_language: int = 3000, lea
     About ``rows_per_language`` rows of each language are used, drawn by a
     hash of ``key``. An n-gram belongs to a language if it makes up at least
     ``least_share`` of its n-grams, so at most ``1 / least_share`` of them
-    reach the driver for each language.
+    reach the driver for each language. There may be any number of languages.
     """
     docs = docs.select(key, "text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    sizes = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(65).collect()
+    sizes = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     if not sizes:
         return LanguageFilters.build([], {})
     share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], rows_per_language / r["count"])])

@@ -182,6 +182,24 @@ def test_languages_of_unseen_texts(spark, docs, nothing):
     assert docs.select(language.identify(F.col("text"), language.fit(nothing)).alias("f")).where("f.lang_pred = 'und'").count() == 12
 
 
+def test_any_number_of_languages(spark):
+    """Made-up languages, each with its own 30 words: more than one mask holds, and a plain count agrees."""
+    def word(rng):
+        return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7))
+
+    words = {f"l{i:03d}": [word(random.Random(f"{i} {j}")) for j in range(30)] for i in range(150)}
+    rows = [(1000 * n + i, " ".join(random.Random(i).choices(words[name], k=60)), name) for i, name in enumerate(words) for n in range(4)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    filters = language.fit(table.where("doc_id < 3000"))
+    assert len(filters.languages) == 150 and filters.masks.shape[0] == 3
+    known = {name: {int(h) for i, t, n in rows if n == name and i < 3000 for part in language.grams(t) for h in part} for name in words}
+    for r in table.where("doc_id >= 3000").select("text", "lang", language.identify(F.col("text"), filters).alias("f")).collect():
+        found = [int(h) for part in language.grams(r["text"]) for h in part]
+        counts = {name: sum(h in own for h in found) for name, own in known.items()}
+        assert r["f"]["lang_pred"] == r["lang"] == max(counts, key=counts.get)
+        assert abs(r["f"]["score"] - counts[r["lang"]] / len(found)) < 0.01
+
+
 def test_rule_measures():
     m = quality_rules.Measures("a b c\na b c\n \nÜx a b c # |\na b c".encode())
     assert (m.n_words, m.word_chars, m.n_symbols, m.n_lines, m.n_dup_lines) == (15, 16, 2, 4, 2)
