@@ -113,6 +113,12 @@ def test_permuted_tables_find_all_fingerprints_in_the_radius(spark):
         assert len(found) == len(wanted) and {tuple(r) for r in found} == wanted
 
 
+
+def test_search_never_sends_a_whole_table_to_every_task(spark):
+    prints = spark.range(50).select(F.sha2(F.col("id").cast("string"), 256).substr(1, simhash.DIGITS).alias("fingerprint"))
+    plan = simhash.within_radius(prints.limit(5), prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
 def test_equal_texts_have_equal_fingerprints_and_close_ones_are_alike(docs):
     rows = {r[0]: r[1] for r in docs.select("doc_id", simhash.fingerprint(F.col("text"))).collect()}
 
