@@ -101,3 +101,12 @@ def test_linear_forecast_inverts_the_converged_fit(spark, small, tables):
         own = wanted[r["station_id"], r["pos"]]
         assert [r["pred_diff_lg_gs_user"], r["pred_diff_lg_reg_user"]] == pytest.approx(list(own.p), abs=1e-6)
         assert abs(r["pred_gs_user"] - max(0, np.exp(own.p[0] + own.lag_lg_gs_user) - 0.1)) <= 0.5 + 1e-3
+
+
+def test_saved_pipeline_forecasts_like_the_model_that_was_fitted_from_sums(tables, tmp_path):
+    train, test = tables
+    [model] = linear.fit_all(linear.cross_products(train, LABELS), [linear.Fit(LABELS[0], 1e-4)])
+    models.save_model(linear.as_pipeline(model, train), str(tmp_path / "model"))
+    both = linear.predict(models.predict(models.load_model(str(tmp_path / "model")), test, features.FEATURES, "p"), [model], "q")
+    n, gap = both.agg(F.count("p"), F.max(F.abs(F.col("p") - F.col("q")[0]))).first()
+    assert n == test.count() > 0 and gap < 1e-9
