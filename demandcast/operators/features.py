@@ -212,11 +212,14 @@ class FittedState:
 
 
 def fit_state(split_rows: DataFrame, train_clean: DataFrame) -> FittedState:
-    """Scaler, standardized profile and vocabulary from the training split."""
+    """Scaler, standardized profile and vocabulary from the training split.
+
+    They are written, so that they are computed once and Spark knows how small they are.
+    """
     train_raw = split_rows.where(F.col("split") == "train").drop("split")
     scaler = fit_scaler(clean.valid_rows_only(train_raw))
     prof = profile.standardize_profile(profile.seasonal_profile(clean.dedupe_raw_rows(train_raw)))
-    return FittedState(scaler, prof, stored(number_levels(one_hot_vocabulary(categories(train_clean)))))
+    return FittedState(stored(scaler), stored(prof), stored(number_levels(one_hot_vocabulary(categories(train_clean)))))
 
 
 #: Model inputs in a fixed order: numbers (profile, scaled measures, wind, interactions), then categories.
@@ -237,8 +240,6 @@ def build_features(series: DataFrame, state: FittedState, keys: Sequence[str] =
     rows = series.withColumns(
         {"day": day, "month": F.month("date_time"), "daypart": C.daypart("hr"), "weekend": C.weekend_flag(day)}
     )
-    prof = state.std_profile.select("station_id", "day", "hr", *profile.PROFILE_COLUMNS)
-    rows = rows.join(prof, ["station_id", "day", "hr"], "left")
     lg_reg, lg_gs = C.log_demand("registered_users"), C.log_demand("guest_users")
     rows = rows.withColumns(
         {
@@ -257,6 +258,9 @@ def build_features(series: DataFrame, state: FittedState, keys: Sequence[str] =
             "diff_lg_gs_user": F.col("lg_gs_user") - F.col("lag_lg_gs_user"),
         }
     )
+    # Joined after the windows, so that these sort narrow rows.
+    prof = state.std_profile.select("station_id", "day", "hr", *profile.PROFILE_COLUMNS)
+    rows = rows.join(prof, ["station_id", "day", "hr"], "left")
     rows = rows.withColumns({c: F.col(c).cast("double") for c in SCALED_COLUMNS})
     rows = apply_scaler(rows, state.scaler, ["station_id"])
     rows = rows.withColumn("wind", F.when(F.col("windspeed") > 0, 1).otherwise(0))
