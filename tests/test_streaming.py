@@ -39,3 +39,15 @@ def test_daily_totals_stream_counts_repeats_once(spark, tmp_path):
     fs.run_daily_totals(fs.feed_stream(spark, landing), out, ckpt)
     got = {r["date"].isoformat(): r["rows"] for r in fs.daily_totals_table(spark, out).collect()}
     assert got == {"2025-01-01": 24, "2025-01-02": 1}
+
+
+def test_small_files_share_a_batch_and_state_lies_on_disk(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    feed_rows(spark, _rows(range(48))).repartition(6).write.parquet(landing)
+    fs.run_daily_totals(fs.feed_stream(spark, landing), out, ckpt)
+    assert os.listdir(os.path.join(ckpt, "daily", "commits")).count("0") == 1
+    assert "1" not in os.listdir(os.path.join(ckpt, "daily", "commits"))
+    with open(os.path.join(ckpt, "daily", "offsets", "0")) as offsets:
+        assert fs.ROCKSDB in offsets.read()
+    assert spark.conf.get(fs.STATE_STORE) != fs.ROCKSDB
+    assert {r["rows"] for r in fs.daily_totals_table(spark, out).collect()} == {24}
