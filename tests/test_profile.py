@@ -106,3 +106,9 @@ def test_value_counts_rank_and_share(spark, small):
     assert got["share"].sum() == pytest.approx(1.0)
     assert list(got["rank"]) == list(range(1, len(got) + 1))
     assert (got["rows"].diff().dropna() <= 0).all()
+
+
+def test_constant_columns_have_no_correlation(spark):
+    rows = spark.createDataFrame([(1, h, 5.0, float(h)) for h in range(4)], "station_id long, hr int, psi double, windspeed double")
+    got = {(r["col_a"], r["col_b"]): r["r"] for r in profile.correlation_matrix(rows, cols=("hr", "psi", "windspeed")).collect()}
+    assert got["psi", "hr"] is None and got["windspeed", "psi"] is None and got["windspeed", "hr"] == pytest.approx(1)

@@ -111,3 +111,14 @@ def test_forecast_errors_against_the_naive_forecast_and_by_group(spark):
     assert (whole["n"], whole["guest_bias"], whole["guest_rmse"], whole["target_rmse"]) == (24, 0.0, 1.0, 0.0)
     assert abs(whole["error_corr"] + 1) < 1e-9
     assert report["weather", "rain"]["n"] == report["weather", "clear"]["n"] == 12 and report["day", "1"]["n"] == 24
+
+
+def test_constant_errors_have_no_correlation(spark):
+    # Made-up forecasts that are always one guest too high.
+    time = F.timestamp_add("HOUR", F.col("pos"), F.lit("2025-01-06").cast("timestamp_ntz"))
+    series = spark.range(24, 30).select(F.lit(1).alias("station_id"), F.col("id").alias("pos"), F.lit("clear").alias("weather"))
+    forecast = series.drop("weather").withColumns({
+        "date_time": time, "guest_users": F.lit(2), "registered_users": F.col("pos"), "target": F.col("pos") + 2,
+        "pred_gs_user": F.lit(3), "pred_reg_user": F.lit(27)})
+    report = evaluate.error_report(forecast, series).collect()
+    assert len(report) == 6 and all(r["error_corr"] is None for r in report)
