@@ -194,6 +194,20 @@ def interaction_columns(dayparts: Sequence[str] = INTERACTION_DAYPARTS) -> list[
     return [f"daypart_{d}_{k}" for d in dayparts for k in ("humd", "temp", "weekend")]
 
 
+def with_profile(rows: DataFrame, std_profile: DataFrame, keys: Sequence[str] = ("station_id",)) -> DataFrame:
+    """``rows`` with the profile of their weekday-hour slot (``day`` and ``hr``).
+
+    The slots of a series are gathered into one row, so the join is on the
+    series keys alone. Rows that already lie together by series, as after its
+    windows, are neither shuffled nor sorted again. A slot has one profile row.
+    """
+    slot = F.struct((F.col("day") * 24 + F.col("hr")).alias("slot"), F.struct(*profile.PROFILE_COLUMNS).alias("stats"))
+    by_slot = std_profile.groupBy(*keys).agg(F.map_from_entries(F.collect_list(slot)).alias("_by_slot"))
+    slots = by_slot.select(*keys, F.transform(F.sequence(F.lit(0), F.lit(7 * 24 - 1)), lambda i: F.col("_by_slot")[i]).alias("_slots"))
+    own = F.get("_slots", F.col("day") * 24 + F.col("hr"))
+    return rows.join(slots, list(keys), "left").select(*rows.columns, *[own[c].alias(c) for c in profile.PROFILE_COLUMNS])
+
+
 def attach_profile(series: DataFrame, std_profile: DataFrame, keys: Sequence[str] = ("station_id",)) -> DataFrame:
     """Rows with the standardized training profile of their weekday-hour slot."""
     rows = series.select(*keys, "pos", C.weekday("date_time").alias("day"), "hr")
@@ -235,7 +249,10 @@ def build_features(series: DataFrame, state: FittedState, keys: Sequence[str] =
     forecasts.  All steps are joins on the series keys and windows over them.
     """
     keys = list(keys)
-    w = Window.partitionBy(*keys).orderBy("pos")
+    others = [k for k in keys if k != "station_id"]
+    if others:  # so that the state, which is kept by station, joins without a second shuffle
+        series = series.repartition("station_id")
+    w = Window.partitionBy("station_id", *others).orderBy("pos")
     day = C.weekday("date_time")
     rows = series.withColumns(
         {"day": day, "month": F.month("date_time"), "daypart": C.daypart("hr"), "weekend": C.weekend_flag(day)}
@@ -258,9 +275,7 @@ def build_features(series: DataFrame, state: FittedState, keys: Sequence[str] =
             "diff_lg_gs_user": F.col("lg_gs_user") - F.col("lag_lg_gs_user"),
         }
     )
-    # Joined after the windows, so that these sort narrow rows.
-    prof = state.std_profile.select("station_id", "day", "hr", *profile.PROFILE_COLUMNS)
-    rows = rows.join(prof, ["station_id", "day", "hr"], "left")
+    rows = with_profile(rows, state.std_profile)  # after the windows, so that these sort narrow rows
     rows = rows.withColumns({c: F.col(c).cast("double") for c in SCALED_COLUMNS})
     rows = apply_scaler(rows, state.scaler, ["station_id"])
     rows = rows.withColumn("wind", F.when(F.col("windspeed") > 0, 1).otherwise(0))
