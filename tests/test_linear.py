@@ -1,9 +1,11 @@
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from demandcast.operators import feature_value, features, linear, models, splits
 from demandcast.plans import jobs
+from demandcast.session import stored, stored_by
 
 LABELS = tuple(models.TARGETS.values())
 
@@ -110,3 +112,36 @@ def test_saved_pipeline_forecasts_like_the_model_that_was_fitted_from_sums(table
     both = linear.predict(models.predict(models.load_model(str(tmp_path / "model")), test, features.FEATURES, "p"), [model], "q")
     n, gap = both.agg(F.count("p"), F.max(F.abs(F.col("p") - F.col("q")[0]))).first()
     assert n == test.count() > 0 and gap < 1e-9
+
+
+def test_sums_by_fold_also_give_the_model_of_all_rows(tables):
+    train = tables[0]
+    station = train.select("station_id").first()[0]
+    rows = train.where(F.col("pos") >= 24).where((F.col("station_id") != station) | (F.col("pos") < 26))  # one series is too short for folds
+    blocks = splits.fold_blocks(rows, splits.expanding_folds(rows, k=3), short=-1)
+    sums = linear.cross_products(blocks, LABELS, F.col("block"))
+    [model] = linear.fit_all(sums, [linear.Fit(LABELS[0], 1e-4, tuple(sums.blocks))])
+    [whole] = linear.fit_all(linear.cross_products(rows, LABELS), [linear.Fit(LABELS[0], 1e-4)])
+    assert -1 in sums.blocks and blocks.count() == rows.count()
+    assert model.loss == pytest.approx(whole.loss, rel=1e-9)
+
+
+def test_fold_starts_are_joined_without_a_shuffle_of_the_rows(spark):
+    series = stored(spark.range(40_000).select((F.col("id") % 4).alias("station_id"), F.floor(F.col("id") / 4).alias("pos")))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 20_000)  # less than the series, more than its folds
+    try:
+        plan = splits.fold_blocks(series, splits.expanding_folds(series))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_rows_stored_by_a_key_need_no_shuffle(spark, tmp_path):
+    rows = spark.range(1000).select((F.col("id") % 7).alias("station_id"), "id")
+    kept = stored_by(rows, "station_id", str(tmp_path / "kept"))
+    last = Window.partitionBy("station_id").orderBy("id")
+    found = kept.withColumn("before", F.lag("id").over(last))
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.where("id - before = 7").count() == 993 and spark.read.parquet(str(tmp_path / "kept")).count() == 1000
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("stored_")]
