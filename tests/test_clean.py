@@ -99,3 +99,12 @@ def test_repair_shuffles_twice_at_most(spark, small):
     plan = clean.clean_series(src.read_feed(spark, small))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") <= 2
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_missing_hours_are_filled_in_by_compiled_code(spark):
+    # Two made-up reports of the first hour, then nothing until the fourth.
+    feed = feed_rows(spark, [row("2025-01-01", 0), row("2025-01-01", 0, guest=5), row("2025-01-01", 3)])
+    dense = clean.densify_hourly(feed)
+    got = sorted((r["hr"], r["observed"], r["guest_users"] or 0) for r in dense.collect())
+    assert got == [(0, True, 1), (0, True, 5), (1, False, 0), (2, False, 0), (3, True, 1)]
+    assert "lambda" not in dense._jdf.queryExecution().executedPlan().toString()  # Spark interprets lambdas for each row
