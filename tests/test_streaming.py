@@ -51,3 +51,13 @@ def test_small_files_share_a_batch_and_state_lies_on_disk(spark, tmp_path):
         assert fs.ROCKSDB in offsets.read()
     assert spark.conf.get(fs.STATE_STORE) != fs.ROCKSDB
     assert {r["rows"] for r in fs.daily_totals_table(spark, out).collect()} == {24}
+
+
+def test_a_batch_saves_only_the_changes_of_its_state(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    before = {name: spark.conf.get(name, None) for name in fs.STATE_SETTINGS}
+    feed_rows(spark, _rows(range(24))).coalesce(1).write.parquet(landing)
+    fs.run_daily_totals(fs.feed_stream(spark, landing), out, ckpt)
+    saved = [name for _, _, files in os.walk(os.path.join(ckpt, "daily", "state")) for name in files]
+    assert any(name.endswith(".changelog") for name in saved)
+    assert before == {name: spark.conf.get(name, None) for name in fs.STATE_SETTINGS}
