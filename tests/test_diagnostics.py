@@ -93,3 +93,19 @@ def test_short_series_have_no_stationarity_result(spark):
     series = series_of(spark, [1, 2, 3]).withColumn("date", F.to_date("date_time"))
     rows = diagnostics.stationarity_report(series).collect()
     assert len(rows) == 8 and all(r["statistic"] is None and r["stationary"] is None for r in rows)
+
+
+def test_unit_root_lag_candidates_share_one_design(monkeypatch):
+    y = np.cumsum(np.random.default_rng(3).normal(size=300))
+    dy, maxlag = np.diff(y), 16
+    aic = []
+    for p in range(maxlag + 1):  # every candidate fitted by itself
+        t = np.arange(maxlag + 1, len(y))
+        X = np.column_stack([np.ones(len(t)), y[t - 1], *[dy[t - 1 - j] for j in range(1, p + 1)]])
+        resid = dy[t - 1] - X @ np.linalg.lstsq(X, dy[t - 1], rcond=None)[0]
+        aic.append(len(t) * np.log(resid @ resid / len(t)) + 2 * (p + 2))
+    made, design = [], diagnostics._adf_design
+    monkeypatch.setattr(diagnostics, "_adf_design", lambda *args: made.append(args[1:]) or design(*args))
+    used_lag = diagnostics.adf_statistics(y)[2]
+    assert used_lag == int(np.argmin(aic))
+    assert made == [(maxlag, maxlag + 1), (used_lag, used_lag + 1)]
