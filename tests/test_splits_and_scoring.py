@@ -122,3 +122,14 @@ def test_constant_errors_have_no_correlation(spark):
         "pred_gs_user": F.lit(3), "pred_reg_user": F.lit(27)})
     report = evaluate.error_report(forecast, series).collect()
     assert len(report) == 6 and all(r["error_corr"] is None for r in report)
+
+
+def test_only_rows_of_days_where_the_parts_meet_are_sorted(spark):
+    hours = [("2025-01-%02d" % (1 + i // 24), i % 24) for i in range(240)]
+    rows = [(1, "AAA", day, hr, "clear", 1.0, 1.0, 1.0, 1.0, 1.0, i, i, dt.datetime(2025, 2, 1)) for i, (day, hr) in enumerate(hours)]
+    numbered, number = [], splits._numbered
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(splits, "_numbered", lambda part, keys: numbered.append(part) or number(part, keys))
+        found = splits.split_feed(feed_rows(spark, rows)).groupBy("split").agg(F.min("guest_users"), F.max("guest_users"), F.count("*")).collect()
+    assert sorted(map(tuple, found)) == [("test", 168, 239, 72), ("train", 0, 191, 192)]
+    assert numbered[0].count() == 48
